@@ -99,7 +99,7 @@ def decode_responses(responses: DataFrame) -> DataFrame:
                          F.col("page.meta.next_token").alias("next_token"),
                          F.size(F.col("page.data")).cast("int").alias("n_posts"),
                          F.size(F.col("page.includes.users")).cast("int").alias("n_users"),
-                         F.col("page.data")[0]["id"].alias("first_post_id"))
+                         F.get(F.col("page.data"), 0)["id"].alias("first_post_id"))
 
 
 def encode_posts(posts: DataFrame) -> DataFrame:
@@ -123,3 +123,71 @@ def landed_body(body) -> F.Column:
 __all__ = ["POST_COLUMNS", "post_elements", "flatten_posts", "flatten_users", "field_selection",
            "struct_expand", "edit_history", "page_meta", "scan_summary", "decode_responses",
            "encode_posts", "landed_body"]
+
+
+# ---------------------------------------------------------------------------
+# DuckDB statements of the same results, used by the tests as an oracle.
+_LINES_SQL = ("SELECT *, coalesce(CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' END, "
+              "false) AS is_page FROM bronze_pages")
+_ELEMS_SQL = (f"SELECT line_id, unnest(CASE WHEN is_page THEN CASE WHEN json_type(body, '$.data') "
+              f"= 'ARRAY' THEN CAST(json_extract(body, '$.data') AS JSON[]) END END) AS e "
+              f"FROM ({_LINES_SQL})")
+_USERS_ELEMS_SQL = (f"SELECT line_id, unnest(CASE WHEN is_page THEN CASE WHEN "
+                    f"json_type(body, '$.includes.users') = 'ARRAY' THEN "
+                    f"CAST(json_extract(body, '$.includes.users') AS JSON[]) END END) AS u "
+                    f"FROM ({_LINES_SQL})")
+
+
+def _s(obj: str, path: str) -> str:
+    return f"json_extract_string({obj}, '$.{path}')"
+
+
+def _n(obj: str, path: str, typ: str = "BIGINT") -> str:
+    return f"TRY_CAST(json_extract_string({obj}, '$.{path}') AS {typ})"
+
+
+_METRICS_SQL = ", ".join(f"{_n('e', 'public_metrics.' + m)} AS {m}" for m in METRICS)
+FLATTEN_POSTS_SQL = (f"SELECT line_id, {_s('e', 'author_id')} AS author_id, "
+                     f"{_s('e', 'conversation_id')} AS conversation_id, "
+                     f"{_s('e', 'created_at')} AS created_at, {_s('e', 'id')} AS id, "
+                     f"{_METRICS_SQL}, {_s('e', 'text')} AS text FROM ({_ELEMS_SQL})")
+FLATTEN_USERS_SQL = (f"SELECT line_id, {_s('u', 'created_at')} AS created_at, {_s('u', 'id')} AS id, "
+                     f"{_s('u', 'name')} AS name, {_s('u', 'username')} AS username "
+                     f"FROM ({_USERS_ELEMS_SQL})")
+FIELD_SELECTION_SQL = (f"SELECT line_id, {_s('e', 'author_id')} AS author_id, "
+                       f"{_s('e', 'conversation_id')} AS conversation_id, "
+                       f"{_s('e', 'created_at')} AS created_at, {_s('e', 'id')} AS id, "
+                       f"{_s('e', 'in_reply_to_user_id')} AS in_reply_to_user_id, "
+                       f"{_s('e', 'lang')} AS lang, {_s('e', 'text')} AS text, {_METRICS_SQL} "
+                       f"FROM ({_ELEMS_SQL})")
+STRUCT_EXPAND_SQL = f"SELECT line_id, {_s('e', 'id')} AS id, {_METRICS_SQL} FROM ({_ELEMS_SQL})"
+EXPLODE_ARRAY_SQL = (
+    f"SELECT line_id, post_id, CAST(pos - 1 AS INTEGER) AS pos, "
+    f"TRY_CAST(ids[pos] AS BIGINT) AS edit_id FROM ("
+    f"  SELECT line_id, {_s('e', 'id')} AS post_id, "
+    f"  CASE WHEN json_type(e, '$.edit_history_tweet_ids') = 'ARRAY' THEN "
+    f"  CAST(json_extract(e, '$.edit_history_tweet_ids') AS VARCHAR[]) END AS ids FROM ({_ELEMS_SQL})) "
+    f", range(1, 100000) r(pos) WHERE pos <= len(ids)")
+NESTED_FIELD_SQL = (f"SELECT line_id, CASE WHEN is_page THEN {_n('body', 'meta.result_count')} END "
+                    f"AS result_count, CASE WHEN is_page THEN {_s('body', 'meta.newest_id')} END "
+                    f"AS newest_id, CASE WHEN is_page THEN {_s('body', 'meta.oldest_id')} END "
+                    f"AS oldest_id, CASE WHEN is_page THEN {_s('body', 'meta.next_token')} END "
+                    f"AS next_token FROM ({_LINES_SQL})")
+JSON_SCAN_SQL = (f"SELECT line_id, is_page, CASE WHEN is_page THEN CASE WHEN "
+                 f"json_type(body, '$.data') = 'ARRAY' THEN CAST(json_array_length(body, '$.data') "
+                 f"AS INTEGER) END END AS n_posts, CASE WHEN is_page THEN CASE WHEN "
+                 f"json_type(body, '$.includes.users') = 'ARRAY' THEN "
+                 f"CAST(json_array_length(body, '$.includes.users') AS INTEGER) END END AS n_users, "
+                 f"CASE WHEN is_page THEN {_s('body', 'meta.next_token')} END AS next_token "
+                 f"FROM ({_LINES_SQL})")
+JSON_DECODE_SQL = (
+    "SELECT response_id, is_page, CASE WHEN is_page THEN "
+    "TRY_CAST(json_extract_string(body, '$.meta.result_count') AS BIGINT) END AS result_count, "
+    "CASE WHEN is_page THEN json_extract_string(body, '$.meta.next_token') END AS next_token, "
+    "CASE WHEN is_page THEN CASE WHEN json_type(body, '$.data') = 'ARRAY' THEN "
+    "CAST(json_array_length(body, '$.data') AS INTEGER) END END AS n_posts, "
+    "CASE WHEN is_page THEN CASE WHEN json_type(body, '$.includes.users') = 'ARRAY' THEN "
+    "CAST(json_array_length(body, '$.includes.users') AS INTEGER) END END AS n_users, "
+    "CASE WHEN is_page THEN json_extract_string(body, '$.data[0].id') END AS first_post_id "
+    "FROM (SELECT *, coalesce(CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' END, "
+    "false) AS is_page FROM api_responses)")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from postlake.operators import engagement
+from postlake.operators import engagement, quality
 from postlake.sources.tables import read_table
 
 
@@ -47,3 +47,19 @@ def weekday_label(spark: SparkSession, root: str) -> DataFrame:
 
 def alias_and_derive(spark: SparkSession, root: str) -> DataFrame:
     return engagement.alias_and_derive(_posts(spark, root))
+
+
+def run_date_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    return quality.run_date_mismatch(_posts(spark, root))
+
+
+def duplicate_post_report(spark: SparkSession, root: str) -> DataFrame:
+    return quality.duplicate_posts(_posts(spark, root))
+
+
+def cross_topic_posts(spark: SparkSession, root: str) -> DataFrame:
+    return quality.cross_topic_posts(_posts(spark, root))
+
+
+def created_offset_profile(spark: SparkSession, root: str) -> DataFrame:
+    return quality.created_offset_profile(_posts(spark, root))
