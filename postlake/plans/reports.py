@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from postlake.operators import engagement, quality
+from postlake.operators import approx, authors, engagement, hashtags, quality, series
 from postlake.sources.tables import read_table
 
 
@@ -63,3 +63,120 @@ def cross_topic_posts(spark: SparkSession, root: str) -> DataFrame:
 
 def created_offset_profile(spark: SparkSession, root: str) -> DataFrame:
     return quality.created_offset_profile(_posts(spark, root))
+
+
+def _users(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "post_users")
+
+
+def author_activity(spark: SparkSession, root: str) -> DataFrame:
+    return authors.author_activity(_posts(spark, root))
+
+
+def top_authors_daily(spark: SparkSession, root: str) -> DataFrame:
+    return authors.top_authors_daily(_posts(spark, root))
+
+
+def user_latest(spark: SparkSession, root: str) -> DataFrame:
+    return authors.user_latest(_users(spark, root))
+
+
+def user_name_history(spark: SparkSession, root: str) -> DataFrame:
+    return authors.user_name_history(_users(spark, root))
+
+
+def author_expansion(spark: SparkSession, root: str) -> DataFrame:
+    return authors.author_expansion(_posts(spark, root), _users(spark, root))
+
+
+def authors_without_profile(spark: SparkSession, root: str) -> DataFrame:
+    return authors.authors_without_profile(_posts(spark, root), _users(spark, root))
+
+
+def profiles_without_posts(spark: SparkSession, root: str) -> DataFrame:
+    return authors.profiles_without_posts(_posts(spark, root), _users(spark, root))
+
+
+def conversation_stats(spark: SparkSession, root: str) -> DataFrame:
+    return authors.conversation_stats(_posts(spark, root))
+
+
+def author_posting_sessions(spark: SparkSession, root: str) -> DataFrame:
+    return authors.posting_sessions(_posts(spark, root))
+
+
+def author_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    return authors.cohort_retention(_posts(spark, root))
+
+
+def repeated_text_authors(spark: SparkSession, root: str) -> DataFrame:
+    return authors.repeated_text_authors(_posts(spark, root))
+
+
+def hashtag_daily_counts(spark: SparkSession, root: str) -> DataFrame:
+    return hashtags.hashtag_daily_counts(_posts(spark, root))
+
+
+def mention_edges(spark: SparkSession, root: str) -> DataFrame:
+    return hashtags.mention_edges(_posts(spark, root))
+
+
+def keyword_filter(spark: SparkSession, root: str) -> DataFrame:
+    return hashtags.keyword_filter(_posts(spark, root), "data engineer")
+
+
+def query_match_counts(spark: SparkSession, root: str) -> DataFrame:
+    return hashtags.query_match_counts(_posts(spark, root), read_table(spark, root, "search_queries"))
+
+
+def heavy_hitter_hashtags(spark: SparkSession, root: str) -> DataFrame:
+    return hashtags.heavy_hitter_hashtags(_posts(spark, root))
+
+
+def trending_hashtags_sliding(spark: SparkSession, root: str) -> DataFrame:
+    return hashtags.trending_hashtags(_posts(spark, root))
+
+
+def time_window_filter(spark: SparkSession, root: str) -> DataFrame:
+    return hashtags.time_window_filter(_posts(spark, root), "2025-03-05T00:00:00Z",
+                                       "2025-03-06T00:00:00Z")
+
+
+def rolling_7day_engagement(spark: SparkSession, root: str) -> DataFrame:
+    return series.rolling_7day(_posts(spark, root))
+
+
+def day_over_day_change(spark: SparkSession, root: str) -> DataFrame:
+    return series.day_over_day(_posts(spark, root))
+
+
+def weekday_engagement(spark: SparkSession, root: str) -> DataFrame:
+    return series.weekday_engagement(_posts(spark, root))
+
+
+def topic_daily_share(spark: SparkSession, root: str) -> DataFrame:
+    return series.topic_daily_share(_posts(spark, root))
+
+
+def hourly_engagement(spark: SparkSession, root: str) -> DataFrame:
+    return series.hourly_engagement(_posts(spark, root))
+
+
+def engagement_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    return series.engagement_percentiles(_posts(spark, root))
+
+
+def approx_distinct_authors(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_distinct_authors(_posts(spark, root))
+
+
+def approx_like_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_like_quantiles(_posts(spark, root))
+
+
+def stratified_post_sample(spark: SparkSession, root: str) -> DataFrame:
+    return approx.stratified_sample(_posts(spark, root))
+
+
+def post_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    return quality.quarantined(_posts(spark, root))
