@@ -51,19 +51,21 @@ def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 1
             .union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
             .where(F.col("src") != F.col("dst")).distinct())
     both = _checkpoint(both)
-    labels = _checkpoint(nodes.select("node", F.col("node").alias("label")).distinct())
+    first = both.groupBy(F.col("src").alias("node")).agg(F.min("dst").alias("offer"))
+    labels = _checkpoint(nodes.select("node").distinct().join(first, "node", "left")
+                         .select("node", F.least("node", F.coalesce("offer", "node")).alias("label")))
     for _ in range(max_rounds):
         offers = (both.join(labels, both.src == labels.node)
                   .groupBy(F.col("dst").alias("node")).agg(F.min("label").alias("offer")))
         lowered = (labels.join(offers, "node", "left")
-                   .select("node", F.least("label", F.coalesce("offer", "label")).alias("label")))
+                   .select("node", F.col("label").alias("old"),
+                           F.least("label", F.coalesce("offer", "label")).alias("label")))
         parent = lowered.select(F.col("node").alias("p"), F.col("label").alias("plabel"))
         jumped = (lowered.join(parent, lowered.label == parent.p, "left")
-                  .select("node", F.least("label", F.coalesce("plabel", "label")).alias("label")))
+                  .select("node", "old", F.least("label", F.coalesce("plabel", "label")).alias("label")))
         jumped = _checkpoint(jumped)
-        changed = (jumped.alias("n").join(labels.alias("o"), "node")
-                   .where(F.col("n.label") != F.col("o.label")).limit(1).count())
-        labels = jumped
+        changed = jumped.where(F.col("label") != F.col("old")).limit(1).count()
+        labels = jumped.drop("old")
         if changed == 0:
             break
     return labels.select("node", F.col("label").alias("component"))

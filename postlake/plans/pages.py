@@ -82,3 +82,8 @@ def reply_graph_components(spark: SparkSession, root: str) -> DataFrame:
 
 def reply_graph_rank(spark: SparkSession, root: str) -> DataFrame:
     return graph.reply_graph_rank(_lines(spark, root))
+
+
+def post_language_classifier(spark: SparkSession, root: str) -> DataFrame:
+    from postlake.operators.models import classify_languages
+    return classify_languages(_lines(spark, root))

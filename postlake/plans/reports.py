@@ -180,3 +180,13 @@ def stratified_post_sample(spark: SparkSession, root: str) -> DataFrame:
 
 def post_quarantine(spark: SparkSession, root: str) -> DataFrame:
     return quality.quarantined(_posts(spark, root))
+
+
+def near_duplicate_texts(spark: SparkSession, root: str) -> DataFrame:
+    from postlake.operators.near_duplicates import near_duplicate_groups
+    return near_duplicate_groups(_posts(spark, root))
+
+
+def engagement_forecast(spark: SparkSession, root: str) -> DataFrame:
+    from postlake.operators.models import forecast_daily
+    return forecast_daily(_posts(spark, root))
