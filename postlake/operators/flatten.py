@@ -28,6 +28,17 @@ def _post_fields(alias: str = "post"):
             F.col(f"{alias}.text").alias("text")]
 
 
+def explode_elements(df: DataFrame, keep: Sequence[str], array, alias: str) -> DataFrame:
+    """One row per element of ``array`` (none for a null or empty array).
+
+    ``posexplode_outer`` plus a filter on the position is used instead of
+    ``explode``: the filter Spark infers from ``explode`` would be pushed
+    below the projection that parses the body and parse it again per use.
+    """
+    out = df.select(*keep, F.posexplode_outer(array).alias("_pos", alias))
+    return out.where(F.col("_pos").isNotNull()).drop("_pos")
+
+
 def post_elements(lines: DataFrame, keep: Sequence[str] = ("line_id",)) -> DataFrame:
     """One row per element of ``data`` of every JSON-object line: ``keep`` + ``post``.
 
@@ -35,7 +46,7 @@ def post_elements(lines: DataFrame, keep: Sequence[str] = ("line_id",)) -> DataF
     row whose ``post`` is null.
     """
     parsed = with_page(lines.select(*keep, "body"))
-    return parsed.select(*keep, F.explode(F.col("page.data")).alias("post"))
+    return explode_elements(parsed, keep, F.col("page.data"), "post")
 
 
 def flatten_posts(lines: DataFrame, keep: Sequence[str] = ("line_id",)) -> DataFrame:
@@ -46,7 +57,7 @@ def flatten_posts(lines: DataFrame, keep: Sequence[str] = ("line_id",)) -> DataF
 def flatten_users(lines: DataFrame, keep: Sequence[str] = ("line_id",)) -> DataFrame:
     """Pages to the four-column users table (after ``keep``); duplicates kept."""
     parsed = with_page(lines.select(*keep, "body"))
-    users = parsed.select(*keep, F.explode(F.col("page.includes.users")).alias("u"))
+    users = explode_elements(parsed, keep, F.col("page.includes.users"), "u")
     return users.select(*keep, *[F.col(f"u.{c}").alias(c) for c in USER_COLUMNS])
 
 

@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from postlake.functions.dates import compact_day, key_day, run_day_key, unescape_key, window_bound
 from postlake.operators import cursor, engagement, flatten, quality, search
 from postlake.schemas import METRICS, POST_COLUMNS, POST_TABLE_COLUMNS, USER_COLUMNS
-from postlake.session import shared_dir
+from postlake.session import shared_dir, spread
+from postlake.functions.pages import with_page
 from postlake.sources.endpoint import latest_answers
 from postlake.sources.lake import Lake
 
@@ -97,19 +98,38 @@ def silver_frames(lines: DataFrame):
 def silver_job(lake: Lake, lines: DataFrame, requested: list[tuple] | None = None) -> DataFrame:
     """Flatten landed lines into the silver posts and users partitions of their topic-days.
 
-    Every requested (topic, run day) partition is replaced, by an empty
-    one when its lines hold no posts. Returns the posts written.
+    Each body is parsed once into a checkpointed frame of post and user
+    arrays; both tables and the list of partitions they fill come from it.
+    Every requested (topic, run day) partition is replaced, by an empty one
+    when its lines hold no posts (or no users). Returns the posts written.
     """
-    keyed_lines = _checkpoint(lines)
+    keyed = spread(lines).withColumn("process_data", run_day_key(key_day(unescape_key("extract_data"))))
+    parsed = with_page(keyed.select("topic", "process_data", "body"))
+    arrays = _checkpoint(parsed.select("topic", "process_data", F.col("page.data").alias("data"),
+                                       F.col("page.includes.users").alias("users")))
+    filled = arrays.groupBy("topic", "process_data").agg(
+        F.max(F.coalesce(F.size("data"), F.lit(0)) > 0).alias("has_posts"),
+        F.max(F.coalesce(F.size("users"), F.lit(0)) > 0).alias("has_users")).collect()
     if requested is None:
-        requested = sorted(tuple(r) for r in keyed_lines.select(
-            "topic", run_day_key(key_day(unescape_key("extract_data"))).alias("d")).distinct().collect())
-    posts, users = silver_frames(keyed_lines)
-    posts, users = _checkpoint(posts), _checkpoint(users)
-    lake.overwrite_partitions(posts, lake.posts, ["topic", "process_data"], requested)
-    lake.overwrite_partitions(users, lake.users, ["topic", "process_data"], requested)
+        requested = sorted((r.topic, r.process_data) for r in filled)
+    keys = ("topic", "process_data")
+    posts = (flatten.explode_elements(arrays, keys, F.col("data"), "post")
+             .select(*[F.col(f"post.{c}").alias(c) for c in ("author_id", "conversation_id", "created_at", "id")],
+                     *[F.col(f"post.public_metrics.{m}").alias(m) for m in METRICS],
+                     F.col("post.text").alias("text"), *keys))
+    users = (flatten.explode_elements(arrays, keys, F.col("users"), "u")
+             .select(*[F.col(f"u.{c}").alias(c) for c in USER_COLUMNS], *keys))
+    lake.overwrite_partitions(posts, lake.posts, keys, requested,
+                              present=[(r.topic, r.process_data) for r in filled if r.has_posts])
+    lake.overwrite_partitions(users, lake.users, keys, requested,
+                              present=[(r.topic, r.process_data) for r in filled if r.has_users])
     lake.record_commits("silver", requested)
-    return posts
+    if not requested:
+        return lake.read_posts().where(F.lit(False))
+    days = sorted({d for _, d in requested})
+    return (lake.read_posts().where(F.col("process_data").isin(days))
+            .join(lake.spark.createDataFrame(requested, "topic string, process_data string"),
+                  list(keys), "left_semi"))
 
 
 def gold_job(lake: Lake, posts: DataFrame, requested: list[tuple] | None = None) -> DataFrame:

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from postlake.operators import flatten, graph, quality
+from postlake.session import spread
 from postlake.sources.tables import read_table
 
 
 def _lines(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "bronze_pages")
+    return spread(read_table(spark, root, "bronze_pages"))
 
 
 def flatten_posts(spark: SparkSession, root: str) -> DataFrame:

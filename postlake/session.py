@@ -32,3 +32,15 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, label: str) -> str:
     """A new, unique folder path under the shared folder (not yet created)."""
     return f"{shared_dir(spark).rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def spread(df):
+    """Round-robin ``df`` over the session's cores when its scan yields fewer
+    splits than cores (a large file written as one row group cannot be
+    split), so CPU-heavy parsing runs in parallel. A lake of many files
+    already yields enough splits and is returned unchanged, with no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

@@ -122,18 +122,22 @@ class Lake:
 
     # -- writers ---------------------------------------------------------------
     def overwrite_partitions(self, df: DataFrame, path: str, keys: Sequence[str],
-                             requested: Iterable[tuple] | None = None, fmt: str | None = None) -> None:
+                             requested: Iterable[tuple] | None = None, fmt: str | None = None,
+                             present: Iterable[tuple] | None = None) -> None:
         """Replace the partitions present in ``df``; empty each requested one that is absent.
 
-        ``df`` should be cheap to scan twice (checkpointed), as the keys it
-        produced are listed after the write.
+        ``present`` lists the partitions ``df`` produces when the caller knows
+        them; otherwise they are listed from ``df`` after the write, so ``df``
+        should then be cheap to scan twice (checkpointed).
         """
         fmt = fmt or self.fmt
         (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*keys).format(fmt).save(path))
         if requested is None:
             return
-        present = {tuple(r) for r in df.select(*keys).distinct().collect()}
+        if present is None:
+            present = {tuple(r) for r in df.select(*keys).distinct().collect()}
+        present = set(map(tuple, present))
         data_schema = T.StructType([f for f in df.schema.fields if f.name not in keys])
         empty = self.spark.createDataFrame([], data_schema)
         for key in sorted(set(map(tuple, requested)) - present):
