@@ -26,7 +26,7 @@ def test_matches_duckdb(spark, tables, plan, sql):
 
 
 def test_golden_days(spark):
-    """The two reproducible days of the original pipeline's committed output."""
+    """Two known days of ten posts each with their expected gold rows."""
     day1 = ("2024-08-30T10:00:00.000Z", [16, 93, 3, 94, 81, 63, 98, 53, 50, 52],
             [1, 34, 64, 90, 63, 16, 23, 91, 65, 68], [66, 22, 15, 12, 92, 28, 84, 85, 16, 69],
             [61, 23, 26, 41, 40, 73, 51, 99, 48, 48], [59, 43, 75, 89, 51, 25, 57, 60, 7, 42])

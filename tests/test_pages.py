@@ -26,6 +26,7 @@ def test_matches_duckdb(spark, tables, plan, sql):
     assert_same(plan(spark, folder), con, sql)
 
 
+# Made-up pages for the test, including a deliberately broken line and non-JSON bodies.
 EDGE_LINES = [
     '{"data":[{"id":"p1","author_id":"a1","created_at":"2021-03-05T00:00:00.000000+0000",'
     '"text":"olá café","public_metrics":{"retweet_count":4,"reply_count":3,"like_count":1,'
