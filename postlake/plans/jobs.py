@@ -119,9 +119,9 @@ def silver_job(lake: Lake, lines: DataFrame, requested: list[tuple] | None = Non
                      F.col("post.text").alias("text"), *keys))
     users = (flatten.explode_elements(arrays, keys, F.col("users"), "u")
              .select(*[F.col(f"u.{c}").alias(c) for c in USER_COLUMNS], *keys))
-    lake.overwrite_partitions(posts, lake.posts, keys, requested,
+    lake.overwrite_partitions(posts, lake.posts, keys, requested, cluster_by=["id"],
                               present=[(r.topic, r.process_data) for r in filled if r.has_posts])
-    lake.overwrite_partitions(users, lake.users, keys, requested,
+    lake.overwrite_partitions(users, lake.users, keys, requested, cluster_by=["id"],
                               present=[(r.topic, r.process_data) for r in filled if r.has_users])
     lake.record_commits("silver", requested)
     if not requested:

@@ -123,14 +123,22 @@ class Lake:
     # -- writers ---------------------------------------------------------------
     def overwrite_partitions(self, df: DataFrame, path: str, keys: Sequence[str],
                              requested: Iterable[tuple] | None = None, fmt: str | None = None,
-                             present: Iterable[tuple] | None = None) -> None:
+                             present: Iterable[tuple] | None = None,
+                             cluster_by: Sequence[str] = ()) -> None:
         """Replace the partitions present in ``df``; empty each requested one that is absent.
 
         ``present`` lists the partitions ``df`` produces when the caller knows
         them; otherwise they are listed from ``df`` after the write, so ``df``
         should then be cheap to scan twice (checkpointed).
+
+        With ``cluster_by``, rows are range-partitioned by the partition keys
+        and those columns first, so each task writes one or a few partitions
+        (few files per folder) while a very large partition still spreads over
+        several tasks.
         """
         fmt = fmt or self.fmt
+        if cluster_by:
+            df = df.repartitionByRange(*keys, *cluster_by)
         (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*keys).format(fmt).save(path))
         if requested is None:
