@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postlake.functions.pages import one_line, with_page
+from postlake.functions.pages import with_page
 from postlake.schemas import METRICS, POST_COLUMNS, USER_COLUMNS
 
 
@@ -126,14 +126,9 @@ def encode_posts(posts: DataFrame) -> DataFrame:
     return posts.select("topic", "process_data", F.to_json(record).alias("line"))
 
 
-def landed_body(body) -> F.Column:
-    """A body as it is landed: one line, JSON value unchanged."""
-    return one_line(body)
-
-
 __all__ = ["POST_COLUMNS", "post_elements", "flatten_posts", "flatten_users", "field_selection",
            "struct_expand", "edit_history", "page_meta", "scan_summary", "decode_responses",
-           "encode_posts", "landed_body"]
+           "encode_posts"]
 
 
 # ---------------------------------------------------------------------------

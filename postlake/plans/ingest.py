@@ -49,3 +49,16 @@ def cursor_pagination(spark: SparkSession, root: str) -> DataFrame:
     endpoint = RecordedEndpoint(read_table(spark, root, "api_responses"))
     report, _ = cursor.resolve_chains(_windows(spark, root), endpoint.answers())
     return report
+
+
+def daily_windows(spark: SparkSession, root: str) -> DataFrame:
+    """Every saved search's one-day UTC windows over the date range."""
+    return _windows(spark, root).select("query_id", "topic", "max_pages", "window_start", "window_end")
+
+
+DAILY_WINDOWS_SQL = """
+SELECT q.query_id, q.topic, CAST(coalesce(q.max_pages, 100) AS INTEGER) AS max_pages,
+       CAST(d.day AS TIMESTAMP) AT TIME ZONE 'UTC' AS window_start,
+       CAST(d.day + 1 AS TIMESTAMP) AT TIME ZONE 'UTC' AS window_end
+FROM search_queries q,
+     (SELECT CAST(unnest(generate_series(DATE '2025-03-01', DATE '2025-03-30', INTERVAL 1 DAY)) AS DATE) AS day) d"""

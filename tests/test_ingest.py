@@ -13,6 +13,7 @@ CASES = [
     (ingest.partition_keys, SR.PARTITION_KEYS_SQL),
     (ingest.lookback_window, SR.LOOKBACK_WINDOW_SQL),
     (ingest.paged_fetch, EP.PAGED_FETCH_SQL),
+    (ingest.daily_windows, ingest.DAILY_WINDOWS_SQL),
     (ingest.cursor_pagination, C.CURSOR_PAGINATION_SQL),
 ]
 
