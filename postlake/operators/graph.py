@@ -84,8 +84,8 @@ def reply_graph_components(lines: DataFrame) -> DataFrame:
                     "component_size"))
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-13,
-             max_iter: int = 400, check_every: int = 10) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
+             max_iter: int = 400, check_every: int = 5) -> DataFrame:
     """Weighted PageRank of ``edges(src, dst, weight)``; dangling rank is spread evenly.
 
     With uniform teleport and uniform spreading of dangling rank, the
