@@ -98,3 +98,12 @@ def test_latest_answer_wins(spark):
     df = df.withColumn("fetched_at", df.fetched_at.cast("timestamp"))
     best = EP.latest_answers(df).collect()
     assert len(best) == 1 and best[0].response_id == 3
+
+
+def test_http_failure_is_a_row_not_an_error(spark):
+    """A refused connection becomes a request without status; the job goes on."""
+    reqs = spark.createDataFrame(
+        [(1, "2025-03-01 00:00:00", None, "http://127.0.0.1:9/2/tweets/search/recent?query=x")],
+        "query_id bigint, window_start string, request_token string, url string")
+    got = EP.HttpEndpoint(concurrency=1, timeout=2).fetch(reqs).collect()
+    assert len(got) == 1 and got[0].status is None and got[0].ok is False and got[0].body is None
