@@ -49,30 +49,38 @@ class BronzeResult:
     landed: list[tuple]   # (topic, yyyyMMdd) partitions landed by this run
 
 
-def bronze_job(lake: Lake, searches: DataFrame, responses: DataFrame, first, last,
-               windows_filter: DataFrame | None = None) -> BronzeResult:
+def bronze_job(lake: Lake, searches: DataFrame, responses: DataFrame | None, first, last,
+               windows_filter: DataFrame | None = None, live_endpoint=None,
+               base: str = "https://api.example.invalid") -> BronzeResult:
     """Fetch every page of each saved search's daily windows and land them.
 
-    A topic-day lands only if all of its windows were fetched without
-    failure; its folder is then replaced as a whole. The folder of a failed
-    topic-day is left as it was.
+    With recorded ``responses`` chains are resolved by pointer doubling;
+    with a ``live_endpoint`` (see ``sources.endpoint.HttpEndpoint``) they are
+    followed page by page. A topic-day lands only if all of its windows were
+    fetched without failure; its folder is then replaced as a whole. The
+    folder of a failed topic-day is left as it was.
     """
     spark = lake.spark
     windows = search.daily_windows(searches, search.days(spark, first, last))
     if windows_filter is not None:
         windows = windows.join(windows_filter, ["topic", "window_start"], "left_semi")
     windows = _checkpoint(windows.withColumn("process_data", compact_day("window_start")))
-    answers = _checkpoint(latest_answers(responses))
-    report, taken = cursor.resolve_chains(windows.select("query_id", "window_start", "max_pages"), answers)
+    keyed = windows.select("query_id", "window_start", "max_pages")
+    if live_endpoint is not None:
+        requests = windows.select("query_id", "window_start", "max_pages", search.request_url(
+            F.col("query"), F.col("window_start"), F.col("window_end"), base).alias("url"))
+        report, taken = cursor.follow_cursors(live_endpoint, requests)
+    else:
+        answers = _checkpoint(latest_answers(responses))
+        report, taken = cursor.resolve_chains(keyed, answers)
+        bodies = answers.select("query_id", "window_start", "response_id", "body")
+        taken = taken.join(bodies, ["query_id", "window_start", "response_id"])
     report = _checkpoint(report.join(windows.select("query_id", "window_start", "topic", "process_data"),
                                      ["query_id", "window_start"]))
     bad_days = report.where("failed").select("topic", "process_data").distinct()
-    a = answers.select("query_id", "window_start", F.col("request_token").alias("rt"),
-                       "response_id", "body")
     pages = (taken.join(report.select("query_id", "window_start", "topic", "process_data", "truncated"),
                         ["query_id", "window_start"])
              .join(bad_days, ["topic", "process_data"], "left_anti")
-             .join(a, ["query_id", "window_start", "response_id"])
              .select("topic", window_bound("window_start").alias("extract_data"), "query_id",
                      "page_no", "truncated", "body", "process_data"))
     pages = _checkpoint(pages)

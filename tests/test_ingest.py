@@ -107,3 +107,18 @@ def test_http_failure_is_a_row_not_an_error(spark):
         "query_id bigint, window_start string, request_token string, url string")
     got = EP.HttpEndpoint(concurrency=1, timeout=2).fetch(reqs).collect()
     assert len(got) == 1 and got[0].status is None and got[0].ok is False and got[0].body is None
+
+
+def test_page_by_page_equals_pointer_doubling(spark, tables):
+    """The live-endpoint follower and the doubling resolver agree on recorded answers."""
+    from postlake.sources.tables import read_table
+    folder, _ = tables
+    endpoint = EP.RecordedEndpoint(read_table(spark, folder, "api_responses"))
+    windows = SR.daily_windows(read_table(spark, folder, "search_queries"),
+                               SR.days(spark, "2025-03-01", "2025-03-30"))
+    windows = windows.select("query_id", "window_start", "max_pages")
+    r1, p1 = C.resolve_chains(windows, endpoint.answers())
+    r2, p2 = C.follow_cursors(endpoint, windows)
+    from tests.helpers import spark_rows
+    assert spark_rows(r1) == spark_rows(r2.select(*r1.columns))
+    assert spark_rows(p1) == spark_rows(p2.select(*p1.columns))

@@ -56,3 +56,19 @@ def test_latest_upsert(spark, tables):
     for r in got:
         assert r.process_data == latest[(r.topic, r.id)]
         assert tuple(r) in rows[(r.topic, r.id)]
+
+
+def test_bronze_with_live_endpoint_equals_recorded(spark, tables):
+    """Landing through the page-by-page path gives the same pages as the recorded path."""
+    from postlake.plans import jobs
+    from postlake.session import fresh_dir
+    from postlake.sources.endpoint import RecordedEndpoint
+    from postlake.sources.lake import Lake
+    from postlake.sources.tables import read_table
+    from tests.helpers import spark_rows
+    folder, _ = tables
+    searches, responses = read_table(spark, folder, "search_queries"), read_table(spark, folder, "api_responses")
+    a = jobs.bronze_job(Lake(spark, fresh_dir(spark, "lake")), searches, responses, "2025-03-01", "2025-03-10")
+    b = jobs.bronze_job(Lake(spark, fresh_dir(spark, "lake")), searches, None, "2025-03-01", "2025-03-10",
+                        live_endpoint=RecordedEndpoint(responses))
+    assert spark_rows(a.pages) == spark_rows(b.pages)
