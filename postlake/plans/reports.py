@@ -190,3 +190,7 @@ def near_duplicate_texts(spark: SparkSession, root: str) -> DataFrame:
 def engagement_forecast(spark: SparkSession, root: str) -> DataFrame:
     from postlake.operators.models import forecast_daily
     return forecast_daily(_posts(spark, root))
+
+
+def weekly_engagement(spark: SparkSession, root: str) -> DataFrame:
+    return series.weekly_engagement(_posts(spark, root))
