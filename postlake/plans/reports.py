@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from postlake.operators import approx, authors, engagement, hashtags, quality, series
+from postlake.session import spread
 from postlake.sources.tables import read_table
 
 
 def _posts(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "posts")
+    return spread(read_table(spark, root, "posts"))
 
 
 def daily_engagement(spark: SparkSession, root: str) -> DataFrame:
@@ -175,7 +176,7 @@ def approx_like_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stratified_post_sample(spark: SparkSession, root: str) -> DataFrame:
-    return approx.stratified_sample(_posts(spark, root))
+    return approx.stratified_sample(read_table(spark, root, "posts"))
 
 
 def post_quarantine(spark: SparkSession, root: str) -> DataFrame:
