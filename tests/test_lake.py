@@ -117,3 +117,15 @@ def test_raw_folder_names_are_read(spark):
             fh.write(body + "\n")
     got = sorted(tuple(r) for r in lake.read_bronze().collect())
     assert got == [("t", "2025-03-04T00:00:00.00Z", "a"), ("t", "2025-03-04T00:00:00.00Z", "b")]
+
+
+def test_command_line_daily_run(spark):
+    from postlake.__main__ import main
+    from postlake.plans import runs
+    from tests.helpers import assert_same, data_dir, duck
+    lake_root = fresh_dir(spark, "cli-lake")
+    for day in ("2025-03-02", "2025-03-03"):
+        main(["daily-run", "--tables", data_dir("sf0.001"), "--lake", lake_root, "--day", day])
+    sql = (runs._landed_sql("2025-03-02", "2025-03-03") + " "
+           + runs._gold_sql(runs._flat_sql("landed", "topic, process_data")))
+    assert_same(Lake(spark, lake_root).read_gold(), duck(data_dir("sf0.001")), sql)
