@@ -176,37 +176,37 @@ def backfill(lake: Lake, searches: DataFrame, responses: DataFrame, first, last,
     spark = lake.spark
     all_days = _run_days(first, last)
     step = days_per_pass or max(1, len(all_days))
-    topics = [r[0] for r in searches.select("topic").distinct().collect()]
+    topics = searches.select("topic").distinct()
     for i in range(0, len(all_days), step):
         chunk = all_days[i:i + step]
         done = (lake.read_commits().where(F.col("process_data").isin(chunk))
                 .groupBy("topic", "process_data").agg(F.count_distinct("stage").alias("n"))
                 .where(F.col("n") == len(STAGES)).select("topic", "process_data"))
-        done_set = {tuple(r) for r in done.collect()}
-        todo = [(t, d) for t in topics for d in chunk if (t, d) not in done_set]
-        if not todo:
+        chunk_days = spark.createDataFrame([(d,) for d in chunk], "process_data string")
+        todo = (topics.crossJoin(F.broadcast(chunk_days))
+                .join(done, ["topic", "process_data"], "left_anti"))
+        if todo.isEmpty():
             continue
-        todo_df = spark.createDataFrame(
-            [(t, dt.datetime.strptime(d, "%Y%m%d").date()) for t, d in todo], "topic string, day date")
-        wanted = todo_df.select("topic", F.timestamp_seconds(F.unix_date("day").cast("bigint") * 86400)
-                                .alias("window_start"))
+        day = F.to_date("process_data", "yyyyMMdd")
+        wanted = todo.select("topic", F.timestamp_seconds(F.unix_date(day).cast("bigint") * 86400)
+                             .alias("window_start"))
         d0 = dt.datetime.strptime(chunk[0], "%Y%m%d").date()
         d1 = dt.datetime.strptime(chunk[-1], "%Y%m%d").date()
         bronze = bronze_job(lake, searches, responses, d0, d1, windows_filter=wanted)
         if on_commit:
             on_commit("bronze", bronze.landed)
-        landed_keys = {window_key for window_key in bronze.landed}
+        landed = sorted(bronze.landed)
         lines = lake.read_bronze().where(F.col("extract_data").isin(
             [f"{dt.datetime.strptime(d, '%Y%m%d'):%Y-%m-%dT%H:%M:%S}.00Z" for d in chunk]))
-        keys_df = spark.createDataFrame(sorted(landed_keys), "topic string, process_data string")
+        keys_df = spark.createDataFrame(landed, "topic string, process_data string")
         lines = (lines.withColumn("process_data", run_day_key(key_day("extract_data")))
                  .join(keys_df, ["topic", "process_data"], "left_semi").drop("process_data"))
-        posts = silver_job(lake, lines, requested=sorted(landed_keys))
+        posts = silver_job(lake, lines, requested=landed)
         if on_commit:
-            on_commit("silver", sorted(landed_keys))
-        gold_job(lake, posts, requested=sorted(landed_keys))
+            on_commit("silver", landed)
+        gold_job(lake, posts, requested=landed)
         if on_commit:
-            on_commit("gold", sorted(landed_keys))
+            on_commit("gold", landed)
     committed = (lake.read_commits().where(F.col("process_data").isin(all_days))
                  .groupBy("topic", "process_data").agg(F.count_distinct("stage").alias("n"))
                  .where(F.col("n") == len(STAGES)))
