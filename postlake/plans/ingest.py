@@ -18,19 +18,23 @@ def _windows(spark: SparkSession, root: str, first=FIRST_DAY, last=LAST_DAY) ->
 
 
 def search_requests(spark: SparkSession, root: str) -> DataFrame:
+    """The search request URL of every saved search for every day of March 2025."""
     return search.search_requests(read_table(spark, root, "search_queries"),
                                   search.days(spark, FIRST_DAY, LAST_DAY))
 
 
 def window_bound_format(spark: SparkSession, root: str) -> DataFrame:
+    """Each saved search's creation instant as the endpoint's bound string."""
     return search.window_bounds(read_table(spark, root, "search_queries"))
 
 
 def partition_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Compact, dashed and folder keys of every window start."""
     return search.partition_keys(read_table(spark, root, "api_responses"))
 
 
 def lookback_window(spark: SparkSession, root: str) -> DataFrame:
+    """The window from the previous UTC midnight to each fetch instant."""
     return search.lookback_windows(read_table(spark, root, "api_responses"))
 
 
