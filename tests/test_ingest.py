@@ -9,6 +9,7 @@ from postlake.sources import endpoint as EP
 from tests.helpers import assert_same
 
 CASES = [
+    (ingest.search_requests, SR.SEARCH_REQUESTS_SQL),
     (ingest.window_bound_format, SR.WINDOW_BOUND_FORMAT_SQL),
     (ingest.partition_keys, SR.PARTITION_KEYS_SQL),
     (ingest.lookback_window, SR.LOOKBACK_WINDOW_SQL),
