@@ -129,3 +129,14 @@ def test_command_line_daily_run(spark):
     sql = (runs._landed_sql("2025-03-02", "2025-03-03") + " "
            + runs._gold_sql(runs._flat_sql("landed", "topic, process_data")))
     assert_same(Lake(spark, lake_root).read_gold(), duck(data_dir("sf0.001")), sql)
+
+
+def test_spread_only_when_splits_are_fewer_than_cores(spark):
+    from postlake.session import spread
+    cores = spark.sparkContext.defaultParallelism
+    many = spark.range(0, 1000, numPartitions=cores * 2)
+    assert spread(many) is many
+    few = spark.range(0, 1000, numPartitions=1)
+    spread_few = spread(few)
+    assert spread_few.rdd.getNumPartitions() == cores
+    assert sorted(r.id for r in spread_few.collect()) == list(range(1000))
