@@ -58,14 +58,27 @@ def post_instant(created_at, allow_zulu: bool = True) -> Column:
                   F.try_to_timestamp(c, F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XX")))
 
 
-def utc_string(ts, pattern: str) -> Column:
-    """Format a timestamp in UTC whatever the session time zone."""
-    return F.date_format(F.to_utc_timestamp(_col(ts), F.current_timezone()), pattern)
+_DAY_MICROS = 86_400_000_000
 
 
 def utc_date(ts) -> Column:
-    """Calendar date of an instant in UTC."""
-    return F.to_date(F.to_utc_timestamp(_col(ts), F.current_timezone()))
+    """Calendar date of an instant in UTC, by arithmetic on epoch microseconds
+    (no session time zone, so no daylight-saving gaps are involved)."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(_col(ts)) / _DAY_MICROS).cast("int"))
+
+
+def utc_second_of_day(ts) -> Column:
+    """Whole seconds since UTC midnight of an instant (fraction dropped)."""
+    return F.pmod(F.floor(F.unix_micros(_col(ts)) / 1_000_000), F.lit(86400))
+
+
+def utc_hour(ts) -> Column:
+    return F.floor(utc_second_of_day(ts) / 3600).cast("int")
+
+
+def utc_string(ts, pattern: str) -> Column:
+    """A date-only pattern (e.g. yyyyMMdd) applied to an instant's UTC date."""
+    return F.date_format(utc_date(ts), pattern)
 
 
 def window_bound(ts) -> Column:
@@ -73,7 +86,13 @@ def window_bound(ts) -> Column:
 
     The fraction of a second is dropped, never rounded.
     """
-    return utc_string(ts, "yyyy-MM-dd'T'HH:mm:ss'.00Z'")
+    sod = utc_second_of_day(ts)
+
+    def two(c):
+        return F.lpad(c.cast("string"), 2, "0")
+    return F.concat(F.date_format(utc_date(ts), "yyyy-MM-dd"), F.lit("T"),
+                    two(F.floor(sod / 3600)), F.lit(":"), two(F.floor(F.pmod(sod, F.lit(3600)) / 60)),
+                    F.lit(":"), two(F.pmod(sod, F.lit(60))), F.lit(".00Z"))
 
 
 def utc_midnight(date) -> Column:

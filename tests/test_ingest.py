@@ -123,3 +123,23 @@ def test_page_by_page_equals_pointer_doubling(spark, tables):
     from tests.helpers import spark_rows
     assert spark_rows(r1) == spark_rows(r2.select(*r1.columns))
     assert spark_rows(p1) == spark_rows(p2.select(*p1.columns))
+
+
+def test_bounds_in_a_daylight_saving_session(spark):
+    """UTC clocks that fall in the session zone's spring-forward gap still format exactly."""
+    import datetime as dt
+    from pyspark.sql import functions as F
+    from postlake.functions.dates import utc_date, utc_hour, window_bound
+    instants = [dt.datetime(2025, 3, 9, 2, 0, tzinfo=dt.timezone.utc) + dt.timedelta(minutes=20 * i)
+                for i in range(6)]
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.createDataFrame([(i, x.timestamp()) for i, x in enumerate(instants)], "i int, e double")
+        rows = df.select("i", window_bound(F.timestamp_seconds("e")).alias("b"),
+                         utc_date(F.timestamp_seconds("e")).alias("d"),
+                         utc_hour(F.timestamp_seconds("e")).alias("h")).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    for r in rows:
+        x = instants[r.i]
+        assert (r.b, r.d, r.h) == (x.strftime("%Y-%m-%dT%H:%M:%S") + ".00Z", x.date(), x.hour)
