@@ -38,14 +38,15 @@ def _checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """Least-label propagation with pointer jumping.
 
     ``edges(src, dst)`` are undirected links, ``nodes(node)`` every vertex.
     Returns ``(node, component)`` where component is the least node id of the
-    component in string order. Each round lowers every label to the least
+    component in its type's order. Each round lowers every label to the least
     label among its neighbours, then jumps each label to its own label, which
-    roughly halves the remaining distance; rounds stop when nothing changes.
+    roughly halves the remaining distance. It goes on until nothing changes,
+    so components are always whole; labels only ever fall, so it ends.
     """
     both = (edges.select("src", "dst")
             .union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
@@ -54,7 +55,7 @@ def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 1
     first = both.groupBy(F.col("src").alias("node")).agg(F.min("dst").alias("offer"))
     labels = _checkpoint(nodes.select("node").distinct().join(first, "node", "left")
                          .select("node", F.least("node", F.coalesce("offer", "node")).alias("label")))
-    for _ in range(max_rounds):
+    while True:
         offers = (both.join(labels, both.src == labels.node)
                   .groupBy(F.col("dst").alias("node")).agg(F.min("label").alias("offer")))
         lowered = (labels.join(offers, "node", "left")
@@ -67,8 +68,7 @@ def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 1
         changed = jumped.where(F.col("label") != F.col("old")).limit(1).count()
         labels = jumped.drop("old")
         if changed == 0:
-            break
-    return labels.select("node", F.col("label").alias("component"))
+            return labels.select("node", F.col("label").alias("component"))
 
 
 def reply_graph_components(lines: DataFrame) -> DataFrame:
