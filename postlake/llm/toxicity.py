@@ -9,13 +9,13 @@ seen in training.
 A support vector machine on this kernel is trained on sentences. Documents carry
 the labels, so the toxic sentence of a toxic document is first taken to be the
 ones with the most telling words, then those that the machine itself finds bad.
-Copies of the bad words with a letter put in teach it to expect such disguise.
 The kernel is reduced to its values at a few landmark words (Nystroem's method).
 """
 
 from __future__ import annotations
 
 import re
+import sys
 from collections import Counter
 from itertools import combinations
 
@@ -24,9 +24,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from postlake.llm.linear_svm import chance, fit_chance, fit_hinge, labelled_sample, score_texts
+from postlake.llm.memo import Memo
 
 #: Letters in a sequence, the most letters it may span, and what each letter of span costs.
-LETTERS, SPAN, DECAY = 4, 6, 0.8
+LETTERS, SPAN, DECAY = 4, 7, 0.7
 #: Sequences are hashed to this many cells.
 CELL_BITS = 20
 LANDMARKS = 256
@@ -82,7 +83,8 @@ class ToxicityModel:
 
     def __init__(self, texts: list[str], toxic: np.ndarray):
         self.seen: dict[str, float] = {}
-        found = [[sorted({letters(w)[:PIECE] for w in words_of(sentence)} - {""})
+        plain = Memo(lambda word: sys.intern(letters(word)[:PIECE]), MEMO_LIMIT)
+        found = [[sorted({plain[w] for w in words_of(sentence)} - {""})
                   for sentence in _sentence_end.split(text)] for text in texts]
         telling = self._telling(found, toxic)
         ranked = sorted(telling, key=lambda word: (-telling[word], word))
@@ -90,30 +92,35 @@ class ToxicityModel:
                        key=lambda word: (-telling.get(word, 0), word))
         landmarks = list(dict.fromkeys(ranked[:LANDMARKS * 3 // 4] + clean[:LANDMARKS // 4]))
         cells, values = sequences(landmarks)
-        table = np.zeros((1 << CELL_BITS, len(landmarks)), np.float32)
+        used = np.unique(cells[values > 0])  # the first row of the table is for all other cells
+        row = np.zeros(1 << CELL_BITS, np.int32)
+        row[used] = np.arange(1, len(used) + 1)
+        table = np.zeros((len(used) + 1, len(landmarks)), np.float32)
         for k in range(len(landmarks)):
-            np.add.at(table[:, k], cells[k], values[k])
-        size, axes = np.linalg.eigh(self._kernel(landmarks, table))
+            np.add.at(table[:, k], row[cells[k]], values[k])
+        table[0] = 0
+        self._table = row, table
+        size, axes = np.linalg.eigh(self._kernel(landmarks))
         keep = size > 1e-4 * size.max()
         nystroem = axes[:, keep] / np.sqrt(size[keep])
 
         margin = telling
         spread = set(clean[::max(1, len(clean) // 3000)])
-        for _ in range(3):
+        for share in (0.5, 1.0):
             # a sentence stands for its worst word
             worst = [[max(s, key=lambda w: (margin.get(w, 0), w)) for s in doc if s] for doc in found]
             best = [max((margin.get(w, 0) for w in doc), default=0) for doc in worst]
-            bad = {w for doc, top, y in zip(worst, best, toxic) for w in doc if y and margin.get(w, 0) >= top / 2}
+            bad = {w for doc, top, y in zip(worst, best, toxic) for w in doc if y and margin.get(w, 0) >= share * top > 0}
             hard = sorted(clean, key=lambda w: (-margin.get(w, 0), w))[:3000]
             good = (spread | set(hard)) - bad
-            disguised = {w[:k] + "xeta"[k % 4] + w[k:] for w in bad for k in range(2, len(w) - 1)} - good
-            words = sorted(bad | disguised) + sorted(good - disguised)
-            y = np.arange(len(words)) < len(bad | disguised)
-            rows = self._kernel(words, table) @ nystroem
+            words = sorted(bad) + sorted(good)
+            y = np.arange(len(words)) < len(bad)
+            rows = self._kernel(words) @ nystroem
             rows = np.hstack([rows, np.ones((len(rows), 1))])
             places = np.arange(rows.shape[1])
             fit = fit_hinge([(places, row) for row in rows], y, len(places), cost=10.0)
-            self.weights, self.offset = (table @ (nystroem @ fit[:-1])).astype(np.float32), float(fit[-1])
+            self.weights, self.offset = np.zeros(1 << CELL_BITS, np.float32), float(fit[-1])
+            self.weights[used] = table[1:] @ (nystroem @ fit[:-1])
             every = sorted({w for doc in found for s in doc for w in s})
             margin = dict(zip(every, self._margins(every)))
         worst = np.array([max((margin[w] for s in doc for w in s), default=self.offset) for doc in found])
@@ -136,14 +143,16 @@ class ToxicityModel:
         words = {w for doc, y in zip(found, toxic) if y for s in doc for w in s}
         return {w: max(weight.get(p, 0.0) for p in parts(f"^{w}")) for w in words}
 
-    @staticmethod
-    def _kernel(words: list[str], table: np.ndarray) -> np.ndarray:
+    def _kernel(self, words: list[str]) -> np.ndarray:
+        """The kernel of each word with each landmark."""
+        row, table = self._table
         out = np.zeros((len(words), table.shape[1]), np.float32)
-        for start in range(0, len(words), 200):
-            cells, values = sequences(words[start:start + 200])
-            for k in range(len(cells)):
-                used = np.flatnonzero(values[k])
-                out[start + k] = values[k][used] @ table[cells[k][used]]
+        for start in range(0, len(words), 1000):
+            cells, values = sequences(words[start:start + 1000])
+            rows = row[cells]
+            for k in range(len(rows)):
+                used = np.flatnonzero(rows[k])
+                out[start + k] = values[k][used] @ table[rows[k][used]]
         return out
 
     def _margins(self, words: list[str]) -> np.ndarray:
@@ -154,7 +163,7 @@ class ToxicityModel:
         return out
 
     def __getstate__(self):
-        return self.__dict__ | {"seen": {}}
+        return self.__dict__ | {"seen": {}, "_table": None}
 
     def score(self, texts: list[str]) -> np.ndarray:
         """The chance that a text is toxic, from its worst word."""
