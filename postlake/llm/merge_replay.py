@@ -21,9 +21,9 @@ from pyspark.sql import DataFrame
 from postlake.llm.pretokens import chunks, split
 
 #: Distinct stretches of text whose ids a worker holds at a time.
-MEMO_LIMIT = 1_000_000
+MEMO_LIMIT = 300_000
 #: Characters of text encoded as one block.
-BLOCK_CHARS = 8_000_000
+BLOCK_CHARS = 3_000_000
 #: In place of a token: no token, and one that a merge has taken.
 NONE, GONE = -1, -2
 

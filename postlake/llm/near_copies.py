@@ -35,7 +35,7 @@ SKETCH_VALUES = 128
 #: ones, where each of the 100 tables makes another choice.
 OFFSETS = [*range(1, 13), 16, 24, 32, 64, 128, 256, 512, 1024]
 #: Words that one block of documents holds, about.
-BLOCK_WORDS = 500_000
+BLOCK_WORDS = 400_000
 FILTER_BITS = 27
 
 

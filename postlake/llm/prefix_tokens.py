@@ -24,7 +24,7 @@ from postlake.llm.memo import Memo
 from postlake.llm.pretokens import chunks, split
 
 #: Distinct stretches of text whose counts a worker holds at a time.
-MEMO_LIMIT = 1_000_000
+MEMO_LIMIT = 300_000
 
 
 class PrefixCounter:

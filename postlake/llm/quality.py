@@ -61,8 +61,8 @@ class QualityModel:
         return fit_hinge([scaled[k] for k in np.flatnonzero(part)], good[part], 1 << FEATURE_BITS)
 
     def _prepare(self) -> None:
-        self.words = Memo(lambda word: xxhash.xxh3_64_intdigest(word.lower()), 500_000)
-        self.shapes = Memo(lambda word: xxhash.xxh3_64_intdigest(shape(word), 1), 500_000)
+        self.words = Memo(lambda word: xxhash.xxh3_64_intdigest(word.lower()), 300_000)
+        self.shapes = Memo(lambda word: xxhash.xxh3_64_intdigest(shape(word), 1), 300_000)
 
     def __getstate__(self):
         return {"weights": self.weights.astype(np.float32), "a": self.a, "b": self.b}

@@ -26,7 +26,7 @@ from postlake.llm.bitmaps import has_cells, share_cells
 from postlake.llm.words import mix, run_hashes, slide, word_blocks, word_hashes
 
 #: Words that one block of documents holds, about; it bounds a task's memory.
-BLOCK_WORDS = 2_000_000
+BLOCK_WORDS = 400_000
 
 
 class Windows:

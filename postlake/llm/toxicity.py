@@ -36,7 +36,7 @@ PIECE = 16
 #: Labelled documents that the machine is trained on, at most.
 SAMPLE = 4_000
 #: Distinct words whose margins a worker remembers.
-MEMO_LIMIT = 600_000
+MEMO_LIMIT = 300_000
 
 _STEPS = [(0, *rest) for rest in combinations(range(1, SPAN), LETTERS - 1)]
 _WEIGHTS = np.array([DECAY ** (steps[-1] + 1 - LETTERS) for steps in _STEPS], np.float32)

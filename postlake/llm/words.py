@@ -18,7 +18,7 @@ from postlake.llm.memo import Memo
 _MIX = np.uint64(0x9E3779B97F4A7C15)  # odd, so multiplying loses nothing
 _HALF = np.uint64(32)
 
-hashes = Memo(xxhash.xxh64_intdigest, 1_000_000)
+hashes = Memo(xxhash.xxh64_intdigest, 300_000)
 
 
 def word_hashes(texts: list[list[bytes]]) -> np.ndarray:
