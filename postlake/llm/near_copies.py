@@ -13,10 +13,12 @@ most, and the rest are confirmed on their full shingle sets.
 
 from __future__ import annotations
 
+import functools
+
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postlake.llm.bitmaps import has_cells, share_cells
@@ -30,10 +32,10 @@ SHINGLE_WORDS = 5
 SHORT_KEYS, KEY_VALUES = 10, 3
 #: MinHash values of a sketch; the first ones also make the short keys.
 SKETCH_VALUES = 128
-#: In a table's bucket, sorted by set size, a set meets the others this many
-#: places before it: all of them in small buckets, a widening choice in large
-#: ones, where each of the 100 tables makes another choice.
-OFFSETS = [*range(1, 13), 16, 24, 32, 64, 128, 256, 512, 1024]
+#: In a table's bucket a set meets the 12 before it: all of them in small buckets.
+#: Large ones are sorted by further short keys, other ones in each of the 100
+#: tables, which brings the sets together that have most in common.
+OFFSETS = range(1, 13)
 #: Words that one block of documents holds, about.
 BLOCK_WORDS = 400_000
 FILTER_BITS = 27
@@ -113,9 +115,15 @@ def _signatures(docs: DataFrame) -> DataFrame:
 
 def _candidates(sets: DataFrame, percent: int) -> DataFrame:
     """Pairs of sets that meet in a table and whose sizes allow the similarity."""
-    keys = (sets.select("doc_id", "n_shingles", "right", F.posexplode("left").alias("i", "a"))
-            .select("doc_id", "n_shingles", "i", "a", F.posexplode("right").alias("j", "b"))
-            .select(F.xxhash64("i", "j", "a", "b").alias("key"), "n_shingles", "doc_id"))
+    def further(keys: str, place: str, step: int) -> Column:
+        """16 bits of the short key some places on."""
+        return F.get(keys, (F.col(place) + step) % SHORT_KEYS).bitwiseAND(0xFFFF)
+
+    order = functools.reduce(lambda bits, key: F.shiftleft(bits, 16).bitwiseOR(key), [
+        further("left", "i", 1), further("right", "j", 1), further("left", "i", 2), further("right", "j", 2)])
+    keys = (sets.select("doc_id", "n_shingles", "left", "right", F.posexplode("left").alias("i", "a"))
+            .select("*", F.posexplode("right").alias("j", "b"))
+            .select(F.xxhash64("i", "j", "a", "b").alias("key"), "n_shingles", "doc_id", order.alias("order")))
 
     def meet(batches):
         held = None
@@ -127,15 +135,16 @@ def _candidates(sets: DataFrame, percent: int) -> DataFrame:
             for offset in OFFSETS:
                 late = np.arange(max(offset, rows.shape[1] - new), rows.shape[1])
                 early = late - offset
-                found = ((rows[0, late] == rows[0, early])
-                         & (100 * rows[1, early] >= percent * rows[1, late]))
+                sizes = np.sort(rows[1:2, np.stack([early, late])][0], axis=0)
+                found = (rows[0, late] == rows[0, early]) & (100 * sizes[0] >= percent * sizes[1])
                 pairs.append(np.stack([rows[2, early[found]], rows[2, late[found]]]))
             pairs = np.sort(np.concatenate(pairs, axis=1), axis=0)
             pairs = np.unique(pairs, axis=1)
             yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["src", "dst"])
             held = rows[:, -max(OFFSETS):]
 
-    return (keys.repartition("key").sortWithinPartitions("key", "n_shingles", "doc_id")
+    return (keys.repartition("key").sortWithinPartitions("key", "order", "doc_id")
+            .select("key", "n_shingles", "doc_id")
             .mapInArrow(meet, "src long, dst long").distinct())
 
 
