@@ -16,7 +16,8 @@ from postlake.schemas import PAGE_SCHEMA
 
 _CORRUPT = "_corrupt_record"
 _PARSE_SCHEMA = T.StructType([*PAGE_SCHEMA.fields, T.StructField(_CORRUPT, T.StringType())])
-_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
+_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT,
+            "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def _col(c) -> Column:
@@ -29,11 +30,16 @@ def parse_page(body) -> Column:
 
 
 def is_json_object(body, parsed) -> Column:
-    """True when ``body`` is one JSON object, whatever its white space."""
-    parsed = _col(parsed)
+    """True when ``body`` is one JSON object, whatever its white space.
+
+    The parser stops after the first value, so the body is also read as the
+    first of two elements of an array: anything behind the object shows there.
+    """
+    parsed, body = _col(parsed), _col(body)
+    alone = F.coalesce(F.json_array_length(F.concat(F.lit("["), body, F.lit(",0]"))) == 2, F.lit(False))
     return (F.when(parsed.isNull(), F.lit(False))
-            .when(parsed[_CORRUPT].isNull(), F.lit(True))
-            .otherwise(F.json_object_keys(_col(body)).isNotNull()))
+            .when(parsed[_CORRUPT].isNull(), alone)
+            .otherwise(alone & F.try_parse_json(body).isNotNull() & F.json_object_keys(body).isNotNull()))
 
 
 def with_page(df, body: str = "body", into: str = "page", flag: str = "is_page"):

@@ -85,7 +85,7 @@ def reply_graph_components(lines: DataFrame) -> DataFrame:
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
-             max_iter: int = 400, check_every: int = 5) -> DataFrame:
+             check_every: int = 5) -> DataFrame:
     """Weighted PageRank of ``edges(src, dst, weight)``; dangling rank is spread evenly.
 
     With uniform teleport and uniform spreading of dangling rank, the
@@ -106,16 +106,14 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
     share = _checkpoint(edges.join(out_w.withColumnRenamed("node", "src"), "src")
                         .select("src", "dst", (F.col("weight") / F.col("out_weight")).alias("p")))
     y = nodes.select("node", F.lit(1.0).alias("y"))
-    done = 0
-    while done < max_iter:
+    while True:
         prev = y
-        for _ in range(min(check_every, max_iter - done)):
+        for _ in range(check_every):
             flow = (share.join(y.withColumnRenamed("node", "src"), "src")
                     .groupBy(F.col("dst").alias("node"))
                     .agg(F.sum(F.col("y") * F.col("p")).alias("c")))
             y = (nodes.select("node").join(flow, "node", "left")
                  .select("node", (F.lit(1.0) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("y")))
-            done += 1
         y = _checkpoint(y)
         change = (y.join(prev.withColumnRenamed("y", "y0"), "node")
                   .agg(F.max(F.abs(F.col("y") - F.col("y0")) / F.col("y"))).first()[0])

@@ -25,7 +25,7 @@ def test_near_copies_brute_force(spark, tables):
     posts = read_table(spark, folder, "posts")
     texts = defaultdict(set)
     for r in posts.select("id", "text").collect():
-        if r.text is not None and len(_norm(r.text)) >= 20:
+        if r.text is not None and _norm(r.text):
             texts[_norm(r.text)].add(r.id)
     got = N.near_duplicate_groups(posts).collect()
     group_of = defaultdict(set)
