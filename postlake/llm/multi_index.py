@@ -113,7 +113,7 @@ def nearest(vectors: DataFrame, queries: str, k: int = 20, recall: float = 0.97)
     if length is None:
         return _ranked(usable.select(F.col("vec_id").alias("query_id"), "vec_id", F.lit(0.0).alias("score")), k)
     usable = usable.where(F.size("v") == length.n)
-    sample = usable.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).select("v").toPandas()
+    sample = usable.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).toPandas()
     index = MultiIndex(np.stack(sample["v"]), k, recall)
     spark = vectors.sparkSession
     fitted = spark.sparkContext.broadcast(index)
@@ -130,18 +130,26 @@ def nearest(vectors: DataFrame, queries: str, k: int = 20, recall: float = 0.97)
     index.sizes = np.zeros(CENTROIDS ** 2, np.int64)
     for cell, size in filed.groupBy("cell").agg(F.sum(F.octet_length("ids") / width).cast("long")).collect():
         index.sizes[cell] = size  # a row for each of at most 256 cells
-    ready = spark.sparkContext.broadcast(index)
+    ready = spark.sparkContext.broadcast((index, sample["vec_id"].to_numpy(), np.stack(sample["v"])))
 
     def ask(batches):
-        """Queries of a batch packed by each cell that they walk."""
+        """Queries of a batch packed by each cell that they walk. Each brings the
+        score of its k-th match in the sample, in these cells: none below counts."""
         for batch in batches:
             ids, rows = _matrix(batch, length.n)
-            index, asked = ready.value, {}
+            (index, known_ids, known), asked = ready.value, {}
+            floors = np.full(len(rows), -np.inf)
+            known_cells = index.cells(known)
             least = max(k + 1, index.share * index.sizes.sum())
             for row, query in enumerate(rows):
+                walked = np.zeros(CENTROIDS ** 2, bool)
                 for cell in index.walk(query, least):
                     asked.setdefault(cell, []).append(row)
-            yield _packed(asked, ids, rows)
+                    walked[cell] = True
+                scores = known[walked[known_cells] & (known_ids != ids[row])] @ query
+                if len(scores) >= k:
+                    floors[row] = np.partition(scores, -k)[-k]
+            yield _packed(asked, ids, np.column_stack([rows, floors]))
 
     asked = usable.where(queries).mapInArrow(ask, "cell int, query_ids binary, query_rows binary")
     met = filed.join(asked, "cell").select("query_ids", "query_rows", "ids", "rows")
@@ -167,13 +175,17 @@ def _compare(batches, length: int, k: int):
     for batch in batches:
         for row in zip(*(column.to_pylist() for column in batch.columns)):
             query_ids, ids = (np.frombuffer(row[c], np.int64) for c in (0, 2))
-            queries, vectors = (np.frombuffer(row[c]).reshape(-1, length) for c in (1, 3))
+            queries, vectors = np.frombuffer(row[1]).reshape(-1, length + 1), np.frombuffer(row[3]).reshape(-1, length)
+            queries, floors = queries[:, :-1], queries[:, -1]
             scores = queries @ vectors.T
             scores[query_ids[:, None] == ids] = -np.inf
             kth = -np.partition(-scores, min(k, len(ids)) - 1, axis=1)[:, min(k, len(ids)) - 1]
+            kth = np.maximum(kth, floors)
             for q, query_id in enumerate(query_ids.tolist()):
                 at = np.flatnonzero((scores[q] >= kth[q] - 1e-9) & (scores[q] > -np.inf))
                 # summed alike for each pair, so equal vectors tie
+                if not len(at):
+                    continue
                 exact = (queries[q] * vectors[at]).sum(axis=1)
                 old_ids, old = best.get(query_id, (ids[:0], exact[:0]))
                 all_ids, exact = np.concatenate([old_ids, ids[at]]), np.concatenate([old, exact])
