@@ -23,8 +23,8 @@ from pyspark.sql import DataFrame
 from postlake.llm.memo import Memo
 from postlake.llm.pretokens import chunks, split
 
-#: Distinct stretches of text whose counts a worker holds at a time.
-MEMO_LIMIT = 300_000
+#: Distinct stretches of text whose counts a worker holds at a time, in some 300 MB.
+MEMO_LIMIT = 1_000_000
 
 
 class PrefixCounter:
@@ -49,22 +49,28 @@ class PrefixCounter:
         self.left_edges = Memo(lambda token: self._edges(token, 0), MEMO_LIMIT)
         self.right_edges = Memo(lambda token: self._edges(token, 1), MEMO_LIMIT)
         self.neighbours = Memo(self._neighbours, MEMO_LIMIT)
-        self.words = Memo(lambda piece: self.prefix_counts(piece)[-1], MEMO_LIMIT)
+        self.words = Memo(self._word, MEMO_LIMIT)
         self.after_space = Memo(lambda chunk: self._count(" " + chunk), MEMO_LIMIT)
 
     def prefix_counts(self, piece: str | bytes) -> list[int]:
         """The count after 0, 1, 2, ... bytes of one match of the split pattern."""
         data = piece.encode() if isinstance(piece, str) else piece
+        tokens, neighbours, longest = self.tokens, self.neighbours, self.longest
         last, counts = [b""], [0]
         for end in range(1, len(data) + 1):
-            for start in range(max(0, end - self.longest), end):
+            for start in range(end - longest if end > longest else 0, end):
                 token = data[start:end]
-                if token in self.tokens and (not start or self.neighbours[last[start], token]):
+                if token in tokens and (not start or neighbours[last[start], token]):
                     last.append(token)
                     counts.append(counts[start] + 1)
                     break
         return counts
 
+    def _word(self, piece: str) -> int:
+        """The count of a whole piece. One that is a token needs no shorter prefixes."""
+        data = piece.encode()
+        return 1 if data in self.tokens else self.prefix_counts(data)[-1]
+
     def count(self, text: str) -> int:
         """Tokens of the whole text."""
         first, *rest = chunks(text)
