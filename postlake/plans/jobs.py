@@ -23,9 +23,7 @@ from postlake.schemas import METRICS, POST_COLUMNS, POST_TABLE_COLUMNS, USER_COL
 from postlake.session import shared_dir, spread
 from postlake.functions.pages import with_page
 from postlake.sources.endpoint import latest_answers
-from postlake.sources.lake import Lake
-
-STAGES = ("bronze", "silver", "gold")
+from postlake.sources.lake import Lake, Run
 
 
 def _checkpoint(df: DataFrame) -> DataFrame:
@@ -51,16 +49,17 @@ class BronzeResult:
 
 def bronze_job(lake: Lake, searches: DataFrame, responses: DataFrame | None, first, last,
                windows_filter: DataFrame | None = None, live_endpoint=None,
-               base: str = "https://api.example.invalid") -> BronzeResult:
+               base: str = "https://api.example.invalid", run: Run | None = None) -> BronzeResult:
     """Fetch every page of each saved search's daily windows and land them.
 
     With recorded ``responses`` chains are resolved by pointer doubling;
     with a ``live_endpoint`` (see ``sources.endpoint.HttpEndpoint``) they are
     followed page by page. A topic-day lands only if all of its windows were
     fetched without failure; its folder is then replaced as a whole. The
-    folder of a failed topic-day is left as it was.
+    folder of a failed topic-day is left as it was. The report of all windows,
+    with what failed and why, is added to the lake's fetch reports.
     """
-    spark = lake.spark
+    spark, run = lake.spark, run or Run()
     windows = search.daily_windows(searches, search.days(spark, first, last))
     if windows_filter is not None:
         windows = windows.join(windows_filter, ["topic", "window_start"], "left_semi")
@@ -71,7 +70,10 @@ def bronze_job(lake: Lake, searches: DataFrame, responses: DataFrame | None, fir
             F.col("query"), F.col("window_start"), F.col("window_end"), base).alias("url"))
         report, taken = cursor.follow_cursors(live_endpoint, requests)
     else:
-        answers = _checkpoint(latest_answers(responses))
+        asked = windows.select("query_id", "window_start").distinct()
+        begin, end = (dt.datetime.combine(_day(d), dt.time(), dt.timezone.utc) for d in (first, last))
+        responses = responses.where(F.col("window_start").between(F.lit(begin), F.lit(end)))
+        answers = _checkpoint(latest_answers(responses.join(asked, ["query_id", "window_start"], "left_semi")))
         report, taken = cursor.resolve_chains(keyed, answers)
         bodies = answers.select("query_id", "window_start", "response_id", "body")
         taken = taken.join(bodies, ["query_id", "window_start", "response_id"])
@@ -84,13 +86,15 @@ def bronze_job(lake: Lake, searches: DataFrame, responses: DataFrame | None, fir
              .select("topic", window_bound("window_start").alias("extract_data"), "query_id",
                      "page_no", "truncated", "body", "process_data"))
     pages = _checkpoint(pages)
+    report.withColumn("run_id", F.lit(run.run_id)).write.mode("append").parquet(lake.fetch_reports)
+    landed = sorted(tuple(r) for r in pages.select("topic", "process_data").distinct().collect())
+    lake.record_commits("begun", landed, run)  # before any folder changes
     (pages.repartitionByRange("topic", "extract_data", "query_id", "page_no")
      .sortWithinPartitions("topic", "extract_data", "query_id", "page_no")
      .select("topic", "extract_data", F.col("body").alias("value"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("topic", "extract_data").format("text").save(lake.bronze))
-    landed = sorted(tuple(r) for r in pages.select("topic", "process_data").distinct().collect())
-    lake.record_commits("bronze", landed)
+    lake.record_commits("bronze", landed, run)
     return BronzeResult(pages.drop("process_data"), report, landed)
 
 
@@ -103,7 +107,8 @@ def silver_frames(lines: DataFrame):
     return posts, users
 
 
-def silver_job(lake: Lake, lines: DataFrame, requested: list[tuple] | None = None) -> DataFrame:
+def silver_job(lake: Lake, lines: DataFrame, requested: list[tuple] | None = None,
+               run: Run | None = None) -> DataFrame:
     """Flatten landed lines into the silver posts and users partitions of their topic-days.
 
     Each body is parsed once into a checkpointed frame of post and user
@@ -131,7 +136,7 @@ def silver_job(lake: Lake, lines: DataFrame, requested: list[tuple] | None = Non
                               present=[(r.topic, r.process_data) for r in filled if r.has_posts])
     lake.overwrite_partitions(users, lake.users, keys, requested, cluster_by=["id"],
                               present=[(r.topic, r.process_data) for r in filled if r.has_users])
-    lake.record_commits("silver", requested)
+    lake.record_commits("silver", requested, run)
     if not requested:
         return lake.read_posts().where(F.lit(False))
     days = sorted({d for _, d in requested})
@@ -140,7 +145,8 @@ def silver_job(lake: Lake, lines: DataFrame, requested: list[tuple] | None = Non
                   list(keys), "left_semi"))
 
 
-def gold_job(lake: Lake, posts: DataFrame, requested: list[tuple] | None = None) -> DataFrame:
+def gold_job(lake: Lake, posts: DataFrame, requested: list[tuple] | None = None,
+             run: Run | None = None) -> DataFrame:
     """Daily engagement of each (topic, run day) partition of posts, written as gold."""
     gold = engagement.daily_engagement(posts, keys=["topic", "process_data"])
     gold = _checkpoint(gold.select("create_date", "n_usuarios", "n_like", "n_quote", "n_reply",
@@ -148,7 +154,7 @@ def gold_job(lake: Lake, posts: DataFrame, requested: list[tuple] | None = None)
     if requested is None:
         requested = sorted(tuple(r) for r in posts.select("topic", "process_data").distinct().collect())
     lake.overwrite_partitions(gold, lake.gold, ["topic", "process_data"], requested)
-    lake.record_commits("gold", requested)
+    lake.record_commits("gold", requested, run)
     return gold
 
 
@@ -161,27 +167,29 @@ def _gold_rows(lake: Lake, partitions: list[tuple]) -> DataFrame:
     return gold.where(F.col("process_data").isin(days)).join(keys, ["topic", "process_data"], "left_semi")
 
 
-def backfill(lake: Lake, searches: DataFrame, responses: DataFrame, first, last,
+def backfill(lake: Lake, searches: DataFrame, responses: DataFrame | None, first, last,
              days_per_pass: int | None = None,
-             on_commit: Callable[[str, list[tuple]], None] | None = None) -> DataFrame:
+             on_commit: Callable[[str, list[tuple]], None] | None = None,
+             run_id: str | None = None, **source) -> DataFrame:
     """Bronze, silver and gold for every day from ``first`` to ``last``, resumable.
 
     Days are processed in passes of ``days_per_pass`` (all at once by
     default); each stage of a pass writes once and records the topic-days it
-    committed. A topic-day already committed in all three stages is skipped,
-    so rerunning after a stop finishes only the rest; a topic-day committed
-    in some stages only is redone from bronze. Returns the gold rows of the
-    range's committed topic-days.
+    committed. A topic-day that this run has taken through all three stages is
+    skipped, so starting it again after a stop finishes only the rest; any
+    other is redone from bronze, also one that another run has written since.
+    ``run_id`` names the run and is made from the range by default: give a new
+    one to redo every day. ``source`` goes to ``bronze_job`` (``live_endpoint``,
+    ``base``). Returns the gold rows of the topic-days that the run completed.
     """
     spark = lake.spark
+    run_id = run_id or f"backfill {_day(first)} {_day(last)}"
     all_days = _run_days(first, last)
     step = days_per_pass or max(1, len(all_days))
     topics = searches.select("topic").distinct()
     for i in range(0, len(all_days), step):
         chunk = all_days[i:i + step]
-        done = (lake.read_commits().where(F.col("process_data").isin(chunk))
-                .groupBy("topic", "process_data").agg(F.count_distinct("stage").alias("n"))
-                .where(F.col("n") == len(STAGES)).select("topic", "process_data"))
+        done = lake.complete_days(run_id)
         chunk_days = spark.createDataFrame([(d,) for d in chunk], "process_data string")
         todo = (topics.crossJoin(F.broadcast(chunk_days))
                 .join(done, ["topic", "process_data"], "left_anti"))
@@ -192,7 +200,8 @@ def backfill(lake: Lake, searches: DataFrame, responses: DataFrame, first, last,
                              .alias("window_start"))
         d0 = dt.datetime.strptime(chunk[0], "%Y%m%d").date()
         d1 = dt.datetime.strptime(chunk[-1], "%Y%m%d").date()
-        bronze = bronze_job(lake, searches, responses, d0, d1, windows_filter=wanted)
+        run = Run(run_id)
+        bronze = bronze_job(lake, searches, responses, d0, d1, windows_filter=wanted, run=run, **source)
         if on_commit:
             on_commit("bronze", bronze.landed)
         landed = sorted(bronze.landed)
@@ -201,34 +210,34 @@ def backfill(lake: Lake, searches: DataFrame, responses: DataFrame, first, last,
         keys_df = spark.createDataFrame(landed, "topic string, process_data string")
         lines = (lines.withColumn("process_data", run_day_key(key_day("extract_data")))
                  .join(keys_df, ["topic", "process_data"], "left_semi").drop("process_data"))
-        posts = silver_job(lake, lines, requested=landed)
+        posts = silver_job(lake, lines, requested=landed, run=run)
         if on_commit:
             on_commit("silver", landed)
-        gold_job(lake, posts, requested=landed)
+        gold_job(lake, posts, requested=landed, run=run)
         if on_commit:
             on_commit("gold", landed)
-    committed = (lake.read_commits().where(F.col("process_data").isin(all_days))
-                 .groupBy("topic", "process_data").agg(F.count_distinct("stage").alias("n"))
-                 .where(F.col("n") == len(STAGES)))
-    parts = sorted(tuple(r)[:2] for r in committed.collect())
+    complete = lake.complete_days(run_id).where(F.col("process_data").isin(all_days))
+    parts = sorted(tuple(r) for r in complete.collect())
     return _gold_rows(lake, parts)
 
 
-def daily_run(lake: Lake, searches: DataFrame, responses: DataFrame, day) -> DataFrame:
+def daily_run(lake: Lake, searches: DataFrame, responses: DataFrame | None, day, **source) -> DataFrame:
     """Bronze, silver and gold for one run day across all saved searches.
 
-    A rerun of a day redoes it even when it was committed before.
+    A rerun of a day redoes it even when it was committed before. ``source``
+    goes to ``bronze_job``: with a ``live_endpoint`` and the service's address
+    as ``base``, pages are fetched from the service and ``responses`` is None.
     """
-    spark = lake.spark
+    spark, run = lake.spark, Run(f"daily {_day(day)}")
     d = _day(day)
-    bronze = bronze_job(lake, searches, responses, d, d)
+    bronze = bronze_job(lake, searches, responses, d, d, run=run, **source)
     key = d.strftime("%Y-%m-%dT%H:%M:%S") + ".00Z"
     keys_df = spark.createDataFrame(bronze.landed, "topic string, process_data string")
     lines = (lake.read_bronze().where(F.col("extract_data") == key)
              .withColumn("process_data", F.lit(d.strftime("%Y%m%d")))
              .join(keys_df, ["topic", "process_data"], "left_semi").drop("process_data"))
-    posts = silver_job(lake, lines, requested=bronze.landed)
-    gold_job(lake, posts, requested=bronze.landed)
+    posts = silver_job(lake, lines, requested=bronze.landed, run=run)
+    gold_job(lake, posts, requested=bronze.landed, run=run)
     return _gold_rows(lake, bronze.landed)
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -34,15 +34,12 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark).rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def spread(df):
-    """Round-robin ``df`` over the session's cores when its scan yields fewer
-    splits than cores (a large file written as one row group cannot be
-    split), so CPU-heavy parsing runs in parallel. A lake of many files
-    already yields enough splits and is returned unchanged, with no shuffle.
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` dealt evenly over as many partitions as the setting
+    ``spark.postlake.input.partitions`` names; as it was scanned where that is unset.
+
+    Set it only for inputs in a few files that cannot be split (one large row
+    group), as it costs a shuffle of the whole input.
     """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:  # sessions without RDD access keep the scan as it is
-        return df
-    return df.repartition(cores) if splits < cores else df
+    partitions = df.sparkSession.conf.get("spark.postlake.input.partitions", None)
+    return df.repartition(int(partitions)) if partitions else df

@@ -9,7 +9,8 @@ so one Spark write covers every topic and day of a run):
 * ``silver/posts/topic=<t>/process_data=<yyyyMMdd>/`` and ``silver/users/...``
 * ``silver/quarantine/topic=<t>/process_data=<yyyyMMdd>/``
 * ``gold/daily_engagement/topic=<t>/process_data=<yyyyMMdd>/``
-* ``_commits/``: one row per (stage, topic, run day) committed by a job.
+* ``_fetch_reports/``: one row per window that a run fetched, with what failed and why.
+* ``_commits/``: one row per (stage, topic, run day) begun or committed, with the run and its attempt.
 
 Writes replace only the partitions they produce (dynamic partition
 overwrite, which stages files and swaps them at commit, so a failed write
@@ -19,7 +20,9 @@ no rows is replaced by an empty one.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +33,18 @@ from postlake.schemas import POSTS_DDL, USERS_DDL
 GOLD_DDL = ("create_date date, n_usuarios bigint, n_like bigint, n_quote bigint, n_reply bigint, "
             "n_retweet bigint, weekday string")
 QUARANTINE_DDL = POSTS_DDL + ", reason string"
-COMMITS_DDL = "stage string, topic string, process_data string, committed_at timestamp"
+COMMITS_DDL = ("stage string, topic string, process_data string, run_id string, attempt string, "
+               "committed_at timestamp")
+
+STAGES = ("bronze", "silver", "gold")
+
+
+@dataclass(frozen=True)
+class Run:
+    """Who writes: a run, which may be resumed under its id, and one attempt of it."""
+    run_id: str = "single"
+    attempt: str = field(default_factory=lambda: uuid.uuid4().hex)
+
 
 # Characters Spark escapes as %XX in partition folder names.
 _ESCAPED = set('"#%\'*/:=?\\\x7f{[]^')
@@ -75,6 +89,10 @@ class Lake:
     def commits(self) -> str:
         return f"{self.root}/_commits"
 
+    @property
+    def fetch_reports(self) -> str:
+        return f"{self.root}/_fetch_reports"
+
     # -- readers ---------------------------------------------------------------
     def _read(self, path: str, ddl: str, keys: Sequence[str]) -> DataFrame:
         schema = self.spark.createDataFrame([], ddl + "".join(f", {k} string" for k in keys)).schema
@@ -152,11 +170,28 @@ class Lake:
             leaf = "/".join(f"{k}={escape_path_name(str(v))}" for k, v in zip(keys, key))
             empty.write.mode("overwrite").format(fmt).save(f"{path}/{leaf}")
 
-    def record_commits(self, stage: str, partitions: Iterable[tuple]) -> None:
-        """Append (stage, topic, run day) rows to the commit log."""
-        rows = [(stage, t, d) for t, d in partitions]
+    def record_commits(self, stage: str, partitions: Iterable[tuple], run: Run | None = None) -> None:
+        """Append one row for each (topic, run day) to the commit log."""
+        run = run or Run()
+        rows = [(stage, t, d, run.run_id, run.attempt) for t, d in partitions]
         if not rows:
             return
-        df = (self.spark.createDataFrame(rows, "stage string, topic string, process_data string")
+        df = (self.spark.createDataFrame(
+            rows, "stage string, topic string, process_data string, run_id string, attempt string")
               .withColumn("committed_at", F.current_timestamp()))
         df.coalesce(1).write.mode("append").parquet(self.commits)
+
+    def complete_days(self, run_id: str) -> DataFrame:
+        """(topic, process_data) that this run took through all stages.
+
+        Only the attempt that last began to land a topic-day counts, so a day is
+        open again once another run, or a later attempt that stopped, touches it.
+        """
+        log = self.read_commits()
+        key = ["topic", "process_data"]
+        last = (log.where(F.col("stage") == "begun").groupBy(*key)
+                .agg(F.max_by(F.struct("run_id", "attempt"), "committed_at").alias("last"))
+                .select(*key, "last.*").where(F.col("run_id") == run_id))
+        return (log.where(F.col("stage").isin(*STAGES)).join(last, [*key, "run_id", "attempt"])
+                .groupBy(*key).agg(F.count_distinct("stage").alias("n"))
+                .where(F.col("n") == len(STAGES)).select(*key))

@@ -131,12 +131,65 @@ def test_command_line_daily_run(spark):
     assert_same(Lake(spark, lake_root).read_gold(), duck(data_dir("sf0.001")), sql)
 
 
-def test_spread_only_when_splits_are_fewer_than_cores(spark):
+def test_input_is_dealt_anew_only_on_request(spark):
     from postlake.session import spread
-    cores = spark.sparkContext.defaultParallelism
-    many = spark.range(0, 1000, numPartitions=cores * 2)
-    assert spread(many) is many
     few = spark.range(0, 1000, numPartitions=1)
-    spread_few = spread(few)
-    assert spread_few.rdd.getNumPartitions() == cores
-    assert sorted(r.id for r in spread_few.collect()) == list(range(1000))
+    assert spread(few) is few
+    spark.conf.set("spark.postlake.input.partitions", "5")
+    try:
+        dealt = spread(few)
+        assert dealt.rdd.getNumPartitions() == 5
+        assert sorted(r.id for r in dealt.collect()) == list(range(1000))
+    finally:
+        spark.conf.unset("spark.postlake.input.partitions")
+
+
+SEARCHES = "query_id long, topic string, query string, max_pages int"
+ANSWERS = ("response_id long, query_id long, window_start timestamp, request_token string, status int, "
+           "fetched_at timestamp, body string")
+
+
+def _answers(spark, *rows):
+    """Recorded answers, made up for the test: (day of March 2021, body)."""
+    utc = dt.timezone.utc
+    return spark.createDataFrame(
+        [(k, 1, dt.datetime(2021, 3, day, tzinfo=utc), None, 200, dt.datetime(2021, 4, 1, tzinfo=utc), body)
+         for k, (day, body) in enumerate(rows)], ANSWERS)
+
+
+def test_backfill_redoes_days_of_other_runs(spark):
+    lake = _lake(spark)
+    searches = spark.createDataFrame([(1, "t", "x", None)], SEARCHES)
+    old = _answers(spark, (5, _post("p1", "a", "2021-03-05", 1)), (6, _post("p2", "a", "2021-03-06", 2)))
+    new = _answers(spark, (5, '{"meta":{"result_count":0}}'), (6, _post("p2", "a", "2021-03-06", 9)))
+    likes = lambda gold: {r.process_data: r.n_like for r in gold.collect()}
+    assert likes(jobs.daily_run(lake, searches, old, "2021-03-05")) == {"20210305": 1}
+    assert likes(jobs.backfill(lake, searches, new, "2021-03-05", "2021-03-06")) == {"20210306": 9}
+    assert likes(lake.read_gold()) == {"20210306": 9}
+    assert likes(jobs.backfill(lake, searches, old, "2021-03-05", "2021-03-06")) == {"20210306": 9}
+    jobs.bronze_job(lake, searches, old, "2021-03-06", "2021-03-06")  # lands anew, then stops
+    assert likes(jobs.backfill(lake, searches, old, "2021-03-05", "2021-03-06")) == {"20210306": 2}
+    again = jobs.backfill(lake, searches, old, "2021-03-05", "2021-03-06", run_id="again")
+    assert likes(again) == {"20210305": 1, "20210306": 2}
+
+
+def test_live_run_retries_and_reports_failures(spark):
+    from http.client import IncompleteRead
+    from postlake.sources.endpoint import HttpEndpoint
+    page = _post("p1", "a", "2021-03-05", 3)
+    tried = {}
+
+    def get(url, headers, timeout):
+        """A made-up service: busy at first; searches for "cut" always break off."""
+        tried[url] = tried.get(url, 0) + 1
+        if "cut" in url:
+            raise IncompleteRead(b"{")
+        return (429, None) if tried[url] == 1 else (200, page)
+
+    lake = _lake(spark)
+    searches = spark.createDataFrame([(1, "t", "fine", None), (2, "u", "cut", None)], SEARCHES)
+    gold = jobs.daily_run(lake, searches, None, "2021-03-05", base="https://service.invalid",
+                          live_endpoint=HttpEndpoint(attempts=3, pause=0, get=get))
+    assert [(r.topic, r.n_like) for r in gold.collect()] == [("t", 3)]
+    report = spark.read.parquet(lake.fetch_reports).collect()
+    assert {r.topic: r.failed for r in report} == {"t": False, "u": True}
