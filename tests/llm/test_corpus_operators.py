@@ -76,6 +76,21 @@ def test_near_copies(docs, empty):
     assert near_copies.near_copy_groups(empty).count() == 0
 
 
+def test_links_in_a_crowd_of_near_copies(spark):
+    """300 pairs are 0.86 alike, among 3,000 texts that are about 0.8 alike."""
+    rnd = random.Random(6)
+    edits = [{place: f"only{k}" for place in rnd.sample(range(5, 795, 5), 9)} for k in range(3000)]
+    for k in range(300):
+        kept = dict(list(edits[k].items())[:3])
+        free = [place for place in edits[2999 - k] if place not in edits[k]][:6]
+        edits[2999 - k] = kept | {place: f"only{2999 - k}" for place in free}
+    texts = [" ".join(changed.get(place, f"w{place}") for place in range(800)) for changed in edits]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    got = {r.doc_id: r.component_id for r in near_copies.near_copy_groups(docs, 85).collect()}
+    assert [k for k in range(300) if got[2999 - k] != got[k]] == []
+    assert len(set(got.values())) > 2000
+
+
 def test_tokens(docs, empty):
     path, ranks = _vocabulary("byte_bpe_50k.json"), _vocabulary("byte_bpe_multi_50k.tiktoken")
     texts = {r.doc_id: r.text or "" for r in docs.collect()}
