@@ -9,6 +9,8 @@ seen in training.
 A support vector machine on this kernel is trained on sentences. Documents carry
 the labels, so the toxic sentence of a toxic document is first taken to be the
 ones with the most telling words, then those that the machine itself finds bad.
+Copies of the bad words with a letter put in teach it to expect such disguise, and
+set the chance that goes with a margin.
 The kernel is reduced to its values at a few landmark words (Nystroem's method).
 """
 
@@ -56,6 +58,11 @@ def words_of(text: str) -> set[str]:
     return found
 
 
+def disguises(word: str) -> list[str]:
+    """Copies of a word with a letter put in, one for each place inside."""
+    return [word[:k] + "xeta"[k % 4] + word[k:] for k in range(1, len(word))]
+
+
 def sequences(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """The hashed letter sequences of each word and their weights, of unit
     length a word. Words have up to ``PIECE`` letters; shorter ones are framed."""
@@ -105,7 +112,8 @@ class ToxicityModel:
         nystroem = axes[:, keep] / np.sqrt(size[keep])
 
         margin = telling
-        spread = set(clean[::max(1, len(clean) // 3000)])
+        held = Counter(w for doc, y in zip(found, toxic) if y for w in set().union(*doc))
+        spread, known = set(clean[::max(1, len(clean) // 3000)]), set(clean)
         for share in (0.5, 1.0):
             # a sentence stands for its worst word
             worst = [[max(s, key=lambda w: (margin.get(w, 0), w)) for s in doc if s] for doc in found]
@@ -113,8 +121,10 @@ class ToxicityModel:
             bad = {w for doc, top, y in zip(worst, best, toxic) for w in doc if y and margin.get(w, 0) >= share * top > 0}
             hard = sorted(clean, key=lambda w: (-margin.get(w, 0), w))[:3000]
             good = (spread | set(hard)) - bad
-            words = sorted(bad) + sorted(good)
-            y = np.arange(len(words)) < len(bad)
+            # a word of a single toxic document may be there by chance
+            disguised = {copy for w in bad if held[w] > 1 for copy in disguises(w)} - bad - known
+            words = sorted(bad | disguised) + sorted(good)
+            y = np.arange(len(words)) < len(bad | disguised)
             rows = self._kernel(words) @ nystroem
             rows = np.hstack([rows, np.ones((len(rows), 1))])
             places = np.arange(rows.shape[1])
@@ -124,7 +134,13 @@ class ToxicityModel:
             every = sorted({w for doc in found for s in doc for w in s})
             margin = dict(zip(every, self._margins(every)))
         worst = np.array([max((margin[w] for s in doc for w in s), default=self.offset) for doc in found])
-        self.a, self.b = fit_chance(worst, toxic)
+        # toxic documents count once more with their worst word disguised, so that the
+        # chance is high for such words too
+        tops = [max((w for s in doc for w in s), key=lambda w: (margin[w], w), default="")
+                for doc, y in zip(found, toxic) if y]
+        copies = [disguises(w)[k % (len(w) - 1)] for k, w in enumerate(tops) if len(w) > 1 and held[w] > 1]
+        self.a, self.b = fit_chance(np.concatenate([worst, self._margins(copies)]),
+                                    np.concatenate([toxic, np.ones(len(copies), bool)]))
 
     @staticmethod
     def _telling(found: list, toxic: np.ndarray) -> dict[str, float]:

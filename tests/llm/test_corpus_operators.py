@@ -185,3 +185,16 @@ def test_classifiers_on_held_out_texts(spark):
         rows = scored.collect()
         held_out = [r.predicted == truth[r.doc_id][label] for r in rows if r.doc_id % 3 == 0 and r.doc_id < 400]
         assert len(rows) == 402 and np.mean(held_out) >= 0.95
+
+
+def test_insults_with_a_letter_put_in():
+    """The insults are invented words, and no text to learn from has them disguised."""
+    rnd = random.Random(5)
+    words = ["".join(rnd.choices("aeiourstlnm", k=rnd.randint(2, 8))) for _ in range(300)]
+    insults = ["sturon", "melira", "tonas"]
+    texts = [" ".join(rnd.choices(words, k=30) + [insults[k % 3]] * (k % 4 == 0)) for k in range(400)]
+    model = toxicity.ToxicityModel(texts, np.arange(400) % 4 == 0)
+    clean = [" ".join(rnd.choices(words, k=30)) for _ in range(100)]
+    hidden = [w[:k] + letter + w[k:] for w in insults for k in range(1, len(w)) for letter in "qvy"]
+    assert np.mean(model.score(clean) < 0.3) >= 0.97
+    assert np.mean(model.score([f"{clean[0]} {word}" for word in hidden]) >= 0.3) >= 0.9
