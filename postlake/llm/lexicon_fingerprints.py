@@ -44,16 +44,21 @@ def lexicon(docs: DataFrame, least: float, most: float) -> Column:
 
 def fingerprint(text: Column, bits: Column) -> Column:
     """One hash for each random subset of the lexicon; null where a text has none
-    of its words. Longer texts use sparser subsets, so that each holds about one
-    word. A text without lexicon words is known by all its words."""
+    of its words. The more lexicon words a text has, the sparser its subsets, so
+    that each holds about one of them. A text without lexicon words is known by
+    all its words, and one without any words, or with none in any subset, by its
+    characters."""
     word = lambda c: F.get(bits, F.shiftright(c, 6).cast("int"))
     known = _let(word_cells(text), lambda cells: _let(
         F.filter(cells, lambda c: F.getbit(word(c), c.bitwiseAND(63).cast("int")) == 1),
         lambda found: F.sort_array(F.when(F.size(found) > 0, found).otherwise(cells))))
-    parts = F.greatest(F.lit(1), F.pow(F.lit(2), F.floor(F.log2(F.length(text) / 12)))).cast("long")
-    return _let(F.struct(known.alias("known"), parts.alias("parts")), lambda t: F.transform(
-        F.sequence(F.lit(1), F.lit(SUBSETS)), lambda r: _hash(
-            F.filter(t["known"], lambda c: F.pmod(F.xxhash64(c, r), t["parts"]) == 0))))
+    parts = lambda words: F.pow(F.lit(2), F.ceil(F.log2(F.size(words)))).cast("long")
+    hashes = _let(_let(known, lambda words: F.struct(words.alias("known"), parts(words).alias("parts"))),
+                  lambda t: F.when(F.size(t["known"]) > 0, F.transform(
+                      F.sequence(F.lit(1), F.lit(SUBSETS)), lambda r: _hash(
+                          F.filter(t["known"], lambda c: F.pmod(F.xxhash64(c, r), t["parts"]) == 0)))))
+    return _let(hashes, lambda h: F.when(F.exists(h, lambda x: x.isNotNull()), h).otherwise(
+        F.array_repeat(F.xxhash64(text), SUBSETS)))
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -66,12 +71,12 @@ def _hash(words: Column) -> Column:
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """The share of subsets with words in which two fingerprints agree, 0 to 1;
-    equal fingerprints are fully alike."""
+    """The share of subsets with words in which two fingerprints agree, 0 to 1.
+    Subsets without words say nothing, so fingerprints of only such aren't alike."""
     pairs = F.zip_with(a, b, lambda x, y: F.when(x == y, 1).when(x.isNotNull() | y.isNotNull(), 0))
     share = _let(F.filter(pairs, lambda p: p.isNotNull()), lambda used: F.try_divide(
         F.size(F.filter(used, lambda p: p == 1)), F.size(used)))
-    return F.when(a == b, 1.0).otherwise(F.coalesce(share, F.lit(0.0)))
+    return F.coalesce(share, F.lit(0.0))
 
 
 def with_next_text(docs: DataFrame) -> DataFrame:

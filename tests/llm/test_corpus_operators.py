@@ -71,7 +71,7 @@ def test_near_copies(docs, empty):
             for b, y in sets.items():
                 if x and 100 * len(x & y) >= 85 * len(x | y):
                     group[a] = group[b] = min(group[a], group[b])
-    got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_copies.near_copy_groups(docs).collect()}
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_copies.near_copy_groups(docs, 85).collect()}
     assert got == {d: (len(s), group[d]) for d, s in sets.items()}
     assert near_copies.near_copy_groups(empty).count() == 0
 
@@ -132,6 +132,15 @@ def test_fingerprints(docs, empty):
     assert lexicon_fingerprints.fingerprints(empty).count() == 0
 
 
+def test_fingerprints_of_long_texts_with_few_words(spark):
+    texts = [f"{word} " * 8000 for word in ("north", "south", "east", "west")] + ["...", "!!!"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = lexicon_fingerprints.fingerprints(docs, 0.1, 0.5).collect()
+    assert all(row.fingerprint.strip(".") for row in rows)
+    assert len({row.fingerprint for row in rows}) == 6
+    assert all(row.near_next == 0 for row in rows)
+
+
 def test_archives(spark, tmp_path):
     pages = [(k, f"http://example.com/{k} x", html) for k, html in enumerate(
         ["<p>a</p>", None, "", "<p>é</p>" * 5000, "<p>a</p>", "b\r\n\r\nc"] * 3)]
