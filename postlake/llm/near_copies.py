@@ -49,7 +49,7 @@ def shingle_set(words: np.ndarray) -> np.ndarray:
     return np.unique(run_hashes(words, min(SHINGLE_WORDS, len(words)))) if len(words) else words
 
 
-def near_copy_groups(docs: DataFrame, percent: int = 85) -> DataFrame:
+def near_copy_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
     """Group documents whose five-word shingle sets overlap by ``percent`` of
     their union or more, directly or through others.
 
