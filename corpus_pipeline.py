@@ -22,6 +22,25 @@ from postlake.session import fresh_dir
 from postlake.sources.tables import read_table
 
 
+def own_ids(docs: DataFrame) -> DataFrame:
+    """``docs`` with a ``doc_id`` that no other row has, and as ``given_id`` the one
+    they came with. Where ids are missing or repeated, rows are numbered in the
+    order of their ids, those without one last, and written to the shared folder,
+    so that the numbers stay the same however often they are read."""
+    if docs.groupBy("doc_id").count().where("doc_id IS NULL OR count > 1").isEmpty():
+        return docs.withColumn("given_id", F.col("doc_id"))
+    folder = fresh_dir(docs.sparkSession, "rows")
+    (docs.withColumn("given_id", F.col("doc_id"))
+     .orderBy(F.col("given_id").asc_nulls_last(), F.xxhash64("text"))
+     .withColumn("doc_id", F.monotonically_increasing_id()).write.parquet(folder))
+    return docs.sparkSession.read.parquet(folder)
+
+
+def given_ids(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """These columns of ``rows``, with the ids they came with."""
+    return rows.select(*(F.col("given_id").alias(c) if c == "doc_id" else F.col(c) for c in columns))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that a model of the labelled ones doesn't find toxic."""
     return without_toxic(docs, read_table(spark, sf_dir, "labels"))
@@ -29,23 +48,25 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of each group of near copies."""
-    copies = near_copy_groups(docs).where("doc_id <> component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    rows = own_ids(docs)
+    copies = near_copy_groups(rows).where("doc_id <> component_id").select("doc_id")
+    return given_ids(rows.join(copies, "doc_id", "left_anti"), docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the passages that stand earlier in the corpus. One that
     loses all its words goes; one that loses none stays as it is."""
-    cut = remove_repeats(docs, carry=("lang", "source"), tidy=False)
+    cut = remove_repeats(own_ids(docs), carry=("given_id", "lang", "source"), tidy=False)
     return cut.where("n_removed = 0 OR n_removed < n_words").select(
-        "doc_id", "text", "carried.lang", "carried.source", F.length("text").cast("long").alias("n_chars"))
+        F.col("carried.given_id").alias("doc_id"), "text", "carried.lang", "carried.source", F.length("text").cast("long").alias("n_chars"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document as often as a mix with source weights 1, 2, 3, 1, ... takes it."""
-    taken = mix_sources(docs, weights=[1, 2, 3]).where("copies > 0").select(
+    rows = own_ids(docs)
+    taken = mix_sources(rows, weights=[1, 2, 3]).where("copies > 0").select(
         "doc_id", F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
-    return docs.join(taken, "doc_id").select(docs.columns)
+    return given_ids(rows.join(taken, "doc_id"), docs.columns)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
