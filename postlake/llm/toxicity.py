@@ -59,8 +59,9 @@ def words_of(text: str) -> set[str]:
 
 
 def disguises(word: str) -> list[str]:
-    """Copies of a word with a letter put in, one for each place inside."""
-    return [word[:k] + "xeta"[k % 4] + word[k:] for k in range(1, len(word))]
+    """Copies of a word with a letter put in, one for each place between the
+    first two and the last two letters."""
+    return [word[:k] + "xeta"[k % 4] + word[k:] for k in range(2, len(word) - 1)]
 
 
 def sequences(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -138,7 +139,7 @@ class ToxicityModel:
         # chance is high for such words too
         tops = [max((w for s in doc for w in s), key=lambda w: (margin[w], w), default="")
                 for doc, y in zip(found, toxic) if y]
-        copies = [disguises(w)[k % (len(w) - 1)] for k, w in enumerate(tops) if len(w) > 1 and held[w] > 1]
+        copies = [disguises(w)[k % (len(w) - 3)] for k, w in enumerate(tops) if len(w) > 3 and held[w] > 1]
         self.a, self.b = fit_chance(np.concatenate([worst, self._margins(copies)]),
                                     np.concatenate([toxic, np.ones(len(copies), bool)]))
 
