@@ -13,12 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlake.llm import merge_replay, prefix_tokens
+from postlake.llm.collocations import collocations
+from postlake.llm.language_id import languages
 from postlake.llm.lexicon_fingerprints import fingerprints
 from postlake.llm.mixture import mix_sources
 from postlake.llm.multi_index import nearest
 from postlake.llm.near_copies import near_copy_groups
 from postlake.llm.quality import quality_scores
 from postlake.llm.repeated_passages import remove_repeats
+from postlake.llm.source_audit import source_divergence
 from postlake.llm.toxicity import toxicity_scores
 from postlake.llm.web_archives import read_archives, write_archives
 from postlake.session import fresh_dir
@@ -96,3 +99,20 @@ def quality(spark: SparkSession, root: str) -> DataFrame:
     return quality_scores(read_table(spark, root, "documents"), read_table(spark, root, "labels"),
                           learn_from=f"NOT {held_out}", threshold=0.5).select(
         "doc_id", F.expr(held_out).alias("held_out"), "score", "predicted")
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Language of every document; a quarter of the documents is held out."""
+    held_out = "crc32(cast(doc_id AS string)) % 4 = 2"
+    return languages(read_table(spark, root, "documents"), learn_from=f"NOT {held_out}").select(
+        "doc_id", F.expr(held_out).alias("held_out"), "lang_pred", "score", "trusted")
+
+
+def document_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 best collocations of each language among documents."""
+    return collocations(read_table(spark, root, "documents"), least=100, top=2000)
+
+
+def document_sources(spark: SparkSession, root: str) -> DataFrame:
+    """How far the sources of each language differ, and the terms that set each apart."""
+    return source_divergence(read_table(spark, root, "documents"), least_docs=10, top=10)
