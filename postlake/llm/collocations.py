@@ -31,10 +31,12 @@ from postlake.session import fresh_dir, shared_dir
 #: Words in the longest phrase.
 LONGEST = 5
 #: Words of one block of text, about.
-BLOCK_WORDS = 2_000_000
+BLOCK_WORDS = 1_000_000
 #: Numbers along one side of the tile that is counted directly.
-TILE = 2048
+TILE = 1024
 FILTER_BITS = 27
+#: Phrases handed on at once.
+BATCH_ROWS = 20_000
 
 _BREAK = b"\xff"  # no byte of UTF-8
 _PIECES = bytes(255 if b in b".,;:!?\n\x0b\x0c\r" else b for b in LOWER)
@@ -78,6 +80,7 @@ def collocations(docs: DataFrame, least: int = 100, top: int = 2000) -> DataFram
         shorter = share_cells(_cells(levels[-1], k - 1), FILTER_BITS)
         levels.append(_count(blocks, shorter, k).groupBy("lang", "phrase").agg(F.sum("f").alias("f"))
                       .where(F.col("f") >= least).withColumn("k", F.lit(k)).checkpoint())
+        shorter.destroy()
     frequent = levels[0]
     for level in levels[1:]:
         frequent = frequent.unionByName(level)
@@ -100,11 +103,15 @@ def _number(batches):
             rank[order] = np.arange(len(order))
             names = [block.words[k] for k in order]
             yield pa.RecordBatch.from_arrays(
-                [pa.array([lang], pa.string()), pa.array([[*as_text(names).to_pylist(), None]], pa.list_(pa.string())),
-                 pa.array([[*counts[order].tolist(), int(counts.sum())]], pa.list_(pa.int64())),
+                [pa.array([lang], pa.string()), _one_list(pa.concat_arrays([as_text(names), pa.nulls(1, pa.string())])),
+                 _one_list(pa.array(np.append(counts[order], counts.sum()))),
                  pa.array([rank[text].tobytes()], pa.binary())], ["lang", "words", "counts", "numbers"])
 
 
+def _one_list(values: pa.Array) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
+
+
 def _word_hashes(words: list[str], lang: str) -> np.ndarray:
     seed = xxhash.xxh32_intdigest(lang)
     return np.fromiter((xxhash.xxh64_intdigest(word, seed) for word in words), np.uint64, len(words))
@@ -161,9 +168,11 @@ def _count(blocks: DataFrame, shorter, k: int) -> DataFrame:
                 example = np.zeros(first.max(initial=-1) + 1, np.int64)
                 example[first] = np.arange(len(first))
                 columns = [words.take(pa.array(part[example[a]])) for part in parts] + [words.take(pa.array(b))]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([lang] * len(n), pa.string()), pc.binary_join_element_wise(*columns, " "), pa.array(n)],
-                    ["lang", "phrase", "f"])
+                for start in range(0, len(n), BATCH_ROWS):
+                    some = [column[start:start + BATCH_ROWS] for column in columns]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([lang] * len(some[0]), pa.string()), pc.binary_join_element_wise(*some, " "),
+                         pa.array(n[start:start + BATCH_ROWS])], ["lang", "phrase", "f"])
 
     return blocks.select("lang", "words", "numbers").mapInArrow(count, "lang string, phrase string, f long")
 

@@ -65,7 +65,7 @@ def _best_phrases(rows, least, top):
     return want
 
 
-@pytest.mark.parametrize("tile, block", [(2048, 2_000_000), (4, 500)])
+@pytest.mark.parametrize("tile, block", [(1024, 1_000_000), (4, 500)])
 def test_collocations(spark, docs, rows, monkeypatch, tile, block):
     monkeypatch.setattr(collocations, "TILE", tile)
     monkeypatch.setattr(collocations, "BLOCK_WORDS", block)
