@@ -69,6 +69,17 @@ def fit_chance(margins: np.ndarray, positive: np.ndarray, rounds: int = 50) -> t
     return float(max(fit[0], 0.0)), float(fit[1])
 
 
+class FixedScore:
+    """Stands in for a model where the labels don't show both classes: every text gets
+    the share of the positive class, 0 without labels."""
+
+    def __init__(self, positive: np.ndarray):
+        self.share = float(positive.mean()) if len(positive) else 0.0
+
+    def score(self, texts: list[str]) -> np.ndarray:
+        return np.full(len(texts), self.share)
+
+
 def chance(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -500, 500)))
 

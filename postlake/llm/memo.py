@@ -1,25 +1,41 @@
-"""A bounded memo for work that repeats across texts."""
+"""Bounded memos for work that repeats across texts."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
+#: Longer keys are worked out each time, so that a memo's size in bytes is bounded too.
+LONGEST_KEY = 100
+
 
 class Memo(dict):
     """``memo[key]`` computes ``make(key)`` once and remembers it.
 
-    It forgets everything when ``limit`` results are held, so a worker's memory
-    stays bounded however many different keys the corpus has; a forgotten
-    result is simply computed again.
+    It forgets everything when ``limit`` results are held, and never holds keys of
+    more than ``longest`` characters, so a worker's memory stays bounded however many
+    different keys the corpus has; a forgotten result is simply computed again.
     """
 
-    def __init__(self, make: Callable, limit: int):
+    def __init__(self, make: Callable, limit: int, longest: int | None = LONGEST_KEY):
         super().__init__()
-        self.make, self.limit = make, limit
+        self.make, self.limit, self.longest = make, limit, longest
 
     def __missing__(self, key):
         value = self.make(key)
-        if len(self) >= self.limit:
-            self.clear()
-        self[key] = value
+        if self.longest is None or len(key) <= self.longest:
+            if len(self) >= self.limit:
+                self.clear()
+            self[key] = value
         return value
+
+
+_owner: tuple[str, Callable[[], None]] = ("", lambda: None)
+
+
+def take_turn(name: str, forget: Callable[[], None]) -> None:
+    """Called as a task of operator ``name`` starts. Worker processes live on from one
+    job to the next: what another operator remembered there is forgotten now."""
+    global _owner
+    if _owner[0] != name:
+        _owner[1]()
+    _owner = name, forget

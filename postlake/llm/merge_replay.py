@@ -18,10 +18,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+from postlake.llm.memo import take_turn
 from postlake.llm.pretokens import chunks, split
 
-#: Distinct stretches of text whose ids a worker holds at a time.
-MEMO_LIMIT = 300_000
+#: Characters of the distinct stretches of text whose ids a worker holds at a time.
+MEMO_CHARS = 3_000_000
 #: Characters of text encoded as one block.
 BLOCK_CHARS = 3_000_000
 #: In place of a token: no token, and one that a merge has taken.
@@ -41,17 +42,23 @@ class MergeReplay:
                         for token, rank in self.ranks.items() for k in range(1, len(token))
                         if token[:k] in self.ranks and token[k:] in self.ranks)
         self.pairs, self.into = np.array(merged, np.int64).reshape(-1, 2).T.copy()
+        self.forget()
+
+    def forget(self) -> None:
+        """Drop the ids of texts encoded before."""
         self.words: dict[str, bytes] = {}
         self.after_space: dict[str, bytes] = {}
+        self.held = 0
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's token ids as little-endian unsigned 32-bit integers."""
         cut = [chunks(text) for text in texts]
         first = {parts[0] for parts in cut}
         new = set().union(*(parts[1:] for parts in cut)).difference(self.after_space)
-        if len(self.after_space) + len(new) > MEMO_LIMIT:
-            self.after_space, self.words = {}, {}
+        if self.held + sum(map(len, new)) > MEMO_CHARS:
+            self.forget()
             new = set().union(*(parts[1:] for parts in cut))
+        self.held += sum(map(len, new))
         pieces = {" " + chunk: split(" " + chunk) for chunk in new} | {c: split(c) for c in first}
         self.words |= self.replay(list(set().union(*pieces.values()).difference(self.words)))
         whole = {c: b"".join(map(self.words.__getitem__, found)) for c, found in pieces.items()}
@@ -146,6 +153,7 @@ def encode(docs: DataFrame, rank_file: str) -> DataFrame:
 
     def run(batches):
         encoder = replayer(ranks.value)
+        take_turn("byte-level BPE", replayer.cache_clear)
         for batch in batches:
             for part in blocks(batch):
                 ids = encoder.encode([text or "" for text in part.column("text").to_pylist()])

@@ -35,8 +35,8 @@ SKETCH_VALUES = 128
 #: Sets that a table's bucket holds at most for its pairs to be candidates one by
 #: one; the sets of a fuller bucket are a crowd.
 FEW = 13
-#: Sets and shingles in one block of a crowd, at most about.
-BLOCK_SETS, BLOCK_SHINGLES = 3000, 2_000_000
+#: Sets and shingles in one block of a crowd, at most about; a task compares two blocks.
+BLOCK_SETS, BLOCK_SHINGLES = 1500, 1_000_000
 #: Shingles that at least this many sets of two blocks have are counted by matrix products.
 COMMON = 32
 #: Words that one block of documents holds, about.
@@ -137,16 +137,17 @@ def _meetings(sets: DataFrame, percent: int, tables: str = "true") -> DataFrame:
             rows = np.concatenate([held, np.stack([batch.column(k).to_numpy() for k in range(4)])], axis=1)
             key, size, doc, crowd = rows
             late = np.arange(held.shape[1], len(key))
-            same = lambda late, offset: (late >= offset) & (key[late] == key[late - offset])
+            before = lambda late, offset: np.maximum(late - offset, 0)
+            same = lambda late, offset: (late >= offset) & (key[late] == key[before(late, offset)])
             full = same(late, FEW)
             pairs = []
             for offset in range(1, FEW + 1):
                 # the first set over the limit is linked to all before it, later ones to the last
                 links = full if offset == 1 else full & ~same(late, FEW + 1)
-                sizes = np.sort(np.stack([size[late - offset], size[late]]), axis=0)
-                found = same(late, offset) & (crowd[late] != crowd[late - offset]) & (
+                sizes = np.sort(np.stack([size[before(late, offset)], size[late]]), axis=0)
+                found = same(late, offset) & (crowd[late] != crowd[before(late, offset)]) & (
                     links | ~full & (100 * sizes[0] >= percent * sizes[1]))
-                ends = np.sort(np.stack([doc[late - offset], doc[late]])[:, found], axis=0)
+                ends = np.sort(np.stack([doc[before(late, offset)], doc[late]])[:, found], axis=0)
                 pairs.append(np.concatenate([ends, full[None, found]]))
             pairs = np.unique(np.concatenate(pairs, axis=1), axis=1)
             yield pa.RecordBatch.from_arrays(
@@ -264,7 +265,7 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     both = (pairs.join(texts.toDF("src", "a"), "src").join(texts.toDF("dst", "b"), "dst"))
 
     def compare(batches):
-        sets = Memo(lambda text: shingle_set(word_hashes([text.lower().split()])), 50)
+        sets = Memo(lambda text: shingle_set(word_hashes([text.lower().split()])), 50, longest=None)
         for batch in batches:
             a, b = (batch.column(c).cast(pa.binary()) for c in ("a", "b"))
             similar = []

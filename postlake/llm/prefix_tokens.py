@@ -20,7 +20,7 @@ from itertools import accumulate
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from postlake.llm.memo import Memo
+from postlake.llm.memo import Memo, take_turn
 from postlake.llm.pretokens import chunks, split
 
 #: Distinct stretches of text whose counts a worker holds at a time, in some 300 MB.
@@ -162,6 +162,7 @@ def token_counts(docs: DataFrame, vocabulary_file: str, limit: int = 512) -> Dat
 
     def count(batches):
         measure = counter(vocabulary.value).measure
+        take_turn("prefix counts", counter.cache_clear)
         for batch in batches:
             texts = [text or "" for text in batch.column("text").to_pylist()]
             tokens, fitting = zip(*(measure(text, limit) for text in texts)) if texts else ((), ())

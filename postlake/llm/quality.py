@@ -14,7 +14,7 @@ import numpy as np
 import xxhash
 from pyspark.sql import DataFrame
 
-from postlake.llm.linear_svm import chance, fit_chance, fit_hinge, labelled_sample, score_texts
+from postlake.llm.linear_svm import FixedScore, chance, fit_chance, fit_hinge, labelled_sample, score_texts
 from postlake.llm.memo import Memo
 
 #: n-grams are hashed to this many features.
@@ -99,7 +99,9 @@ def quality_scores(docs: DataFrame, labels: DataFrame, learn_from: str, sample:
     condition on ``doc_id``: only labels of such documents are learnt from, at
     most ``sample`` of them. Returns one row per input row: ``doc_id``, ``score``
     and ``predicted``, 1 from ``threshold`` on. Null and empty texts get the
-    score of a text without features. Both classes need a labelled text.
+    score of a text without features. Unless both classes have a labelled text, every
+    text gets the share of good ones among the labelled, 0 if there are none.
     """
     texts, y = labelled_sample(docs, labels.where(learn_from), "quality", sample)
-    return score_texts(docs, QualityModel(texts, y == 1), threshold)
+    model = QualityModel(texts, y == 1) if len(set(y)) == 2 else FixedScore(y == 1)
+    return score_texts(docs, model, threshold)

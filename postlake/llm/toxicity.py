@@ -25,7 +25,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from postlake.llm.linear_svm import chance, fit_chance, fit_hinge, labelled_sample, score_texts
+from postlake.llm.linear_svm import FixedScore, chance, fit_chance, fit_hinge, labelled_sample, score_texts
 from postlake.llm.memo import Memo
 
 #: Letters in a sequence, the most letters it may span, and what each letter of span costs.
@@ -211,10 +211,10 @@ class ToxicityModel:
         self.seen.update(zip(new, best.tolist()))
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> ToxicityModel | FixedScore:
     """Learn from at most ``sample`` labelled documents."""
     texts, y = labelled_sample(docs, labels, "toxic", sample)
-    return ToxicityModel(texts, y == 1)
+    return ToxicityModel(texts, y == 1) if len(set(y)) == 2 else FixedScore(y == 1)
 
 
 def toxicity_scores(docs: DataFrame, labels: DataFrame, learn_from: str, sample: int = SAMPLE,
@@ -226,7 +226,8 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, learn_from: str, sample:
     ``doc_id``: only labels of such documents are learnt from, at most
     ``sample`` of them. Returns one row per input row: ``doc_id``, ``score`` and
     ``predicted``, 1 from ``threshold`` on. Null and empty texts have no words
-    and get the score of one. Both classes need a labelled text.
+    and get the score of one. Unless both classes have a labelled text, every text gets the
+    share of toxic ones among the labelled, 0 if there are none.
     """
     return score_texts(docs, fit_toxicity(docs, labels.where(learn_from), sample), threshold)
 

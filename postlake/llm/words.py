@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
-from postlake.llm.memo import Memo
+from postlake.llm.memo import Memo, take_turn
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)  # odd, so multiplying loses nothing
 _HALF = np.uint64(32)
@@ -32,6 +32,7 @@ def word_blocks(batches: Iterable[pa.RecordBatch], limit: int, lower: bool = Fal
 
     A null text has no words. ``lower`` turns A-Z into a-z first.
     """
+    take_turn("word hashes", hashes.clear)
     texts, ids, size = [], [], 0
     for batch in batches:
         for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").cast(pa.binary())):

@@ -12,6 +12,7 @@ from tokenizers import Tokenizer
 
 from postlake.llm import (lexicon_fingerprints, merge_replay, mixture, multi_index, near_copies, prefix_tokens,
                           quality, repeated_passages, toxicity, web_archives)
+from postlake.llm.memo import Memo, take_turn
 from postlake.llm.pretokens import PATTERN
 
 SCHEMA = "doc_id long, text string, source string, n_words int, score int"  # the last two names clash on purpose
@@ -207,3 +208,37 @@ def test_insults_with_a_letter_put_in():
     hidden = [w[:k] + letter + w[k:] for w in insults for k in range(1, len(w)) for letter in "qvy"]
     assert np.mean(model.score(clean) < 0.3) >= 0.97
     assert np.mean(model.score([f"{clean[0]} {word}" for word in hidden]) >= 0.3) >= 0.9
+
+
+@pytest.mark.parametrize("texts", [["one two three four five six"], ["one two three four five six"] * 500,
+                                   ["one two three four five six", "seven eight nine ten eleven twelve"], [None]])
+def test_near_copies_in_tiny_tables(spark, texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = {r.doc_id: r.component_id for r in near_copies.near_copy_groups(docs).collect()}
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert got == {k: texts.index(text) for k, text in enumerate(texts)}
+
+
+def test_classifiers_without_both_classes(spark, docs, empty):
+    labels = spark.createDataFrame([(0, 1, 0), (3, 1, 0)], "doc_id long, quality int, toxic int")
+    for table, known in ((empty, labels), (docs, labels.limit(0)), (docs, labels)):
+        assert {r.score for r in toxicity.toxicity_scores(table, known, "true").collect()} <= {0.0}
+        assert {r.score for r in quality.quality_scores(table, known, "true").collect()} <= {0.0, 1.0}
+    assert toxicity.without_toxic(empty, labels).count() == 0
+    assert toxicity.without_toxic(docs, labels).count() == docs.count()
+
+
+def test_memos_forget():
+    made = []
+    memo = Memo(lambda key: made.append(key) or len(key), limit=3)
+    assert [memo[key] for key in ("a", "a", "bb", "x" * 101, "x" * 101)] == [1, 1, 2, 101, 101]
+    assert made == ["a", "bb", "x" * 101, "x" * 101]
+    assert [memo[key] for key in ("ccc", "dddd")] == [3, 4] and set(memo) == {"dddd"}
+    take_turn("one", memo.clear)
+    take_turn("one", memo.clear)
+    assert memo
+    take_turn("other", dict)
+    assert not memo
