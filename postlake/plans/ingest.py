@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlake.operators import cursor, search
+from postlake.operators import search
+from postlake.plans.jobs import fetch_windows
 from postlake.sources.endpoint import RecordedEndpoint
 from postlake.sources.tables import read_table
 
@@ -50,8 +51,7 @@ def paged_fetch(spark: SparkSession, root: str) -> DataFrame:
 
 def cursor_pagination(spark: SparkSession, root: str) -> DataFrame:
     """How many pages each window's cursor chain yields and why it stops."""
-    endpoint = RecordedEndpoint(read_table(spark, root, "api_responses"))
-    report, _ = cursor.resolve_chains(_windows(spark, root), endpoint.answers())
+    report, _ = fetch_windows(_windows(spark, root), read_table(spark, root, "api_responses"))
     return report
 
 

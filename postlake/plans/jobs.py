@@ -3,9 +3,9 @@
 Every stage takes the whole requested range in one pass: rows carry their
 topic and run day, each stage writes once with dynamic partition
 overwrite, and gold groups by (topic, run day, post date). Stage outputs
-are checkpointed in the shared folder before they are written, so the
-write and the listing of written partitions read materialised rows and a
-retried task never refetches from the endpoint.
+are checkpointed in the shared folder before they are written, so a
+retried task never refetches from the endpoint. Which topic-days a stage has
+touched is itself a table, however many there are.
 """
 
 from __future__ import annotations
@@ -17,13 +17,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlake.functions.dates import compact_day, key_day, run_day_key, unescape_key, window_bound
+from postlake.functions.dates import compact_day, key_day, run_day_key, unescape_key, utc_midnight, window_bound
 from postlake.operators import cursor, engagement, flatten, quality, search
 from postlake.schemas import METRICS, POST_COLUMNS, POST_TABLE_COLUMNS, USER_COLUMNS
 from postlake.session import shared_dir, spread
 from postlake.functions.pages import with_page
 from postlake.sources.endpoint import latest_answers
-from postlake.sources.lake import Lake, Run
+from postlake.sources.lake import KEYS, Lake, Run
 
 
 def _checkpoint(df: DataFrame) -> DataFrame:
@@ -40,11 +40,44 @@ def _run_days(first, last) -> list[str]:
     return [(a + dt.timedelta(days=i)).strftime("%Y%m%d") for i in range((b - a).days + 1)]
 
 
+def _days_of(rows: DataFrame) -> DataFrame:
+    """The topic-days that occur in some rows, as a small written table."""
+    return _checkpoint(rows.select(*KEYS).distinct())
+
+
+def rows_of(table: DataFrame, days: DataFrame, keys: list[str] = KEYS) -> DataFrame:
+    """The rows of a partitioned table in the partitions that ``days`` lists; folders of
+    earlier and later days aren't read."""
+    first, last = days.agg(F.min(keys[1]), F.max(keys[1])).first()
+    return table.where(F.col(keys[1]).between(first, last)).join(days.select(*keys), keys, "left_semi")
+
+
 @dataclass
 class BronzeResult:
     pages: DataFrame      # landed pages: topic, extract_data, query_id, page_no, truncated, body
     windows: DataFrame    # one row per window: cursor report plus topic and day
-    landed: list[tuple]   # (topic, yyyyMMdd) partitions landed by this run
+    landed: DataFrame     # topic and process_data of the partitions landed by this run
+
+
+def fetch_windows(windows: DataFrame, responses: DataFrame | None, live_endpoint=None,
+                  base: str = "https://api.example.invalid") -> tuple[DataFrame, DataFrame]:
+    """All pages of search windows: a report for each window, and the pages with ``body``.
+
+    ``windows`` needs ``query_id, query, max_pages, window_start, window_end``, with one row
+    for each id and start. With recorded ``responses`` chains are resolved by pointer
+    doubling, from a table of tokens and flags; with a ``live_endpoint`` (see
+    ``sources.endpoint.HttpEndpoint``) they are followed page by page.
+    """
+    key = ["query_id", "window_start"]
+    if live_endpoint is not None:
+        return cursor.follow_cursors(live_endpoint, windows.select(*key, "max_pages", search.request_url(
+            F.col("query"), F.col("window_start"), F.col("window_end"), base).alias("url")))
+    first, last = windows.agg(F.min("window_start"), F.max("window_start")).first()
+    asked = responses.where(F.col("window_start").between(F.lit(first), F.lit(last))).join(
+        windows.select(*key), key, "left_semi")
+    answers = _checkpoint(latest_answers(asked))
+    report, taken = cursor.resolve_chains(windows.select(*key, "max_pages"), answers.drop("body"))
+    return report, taken.join(answers.select(*key, "response_id", "body"), [*key, "response_id"])
 
 
 def bronze_job(lake: Lake, searches: DataFrame, responses: DataFrame | None, first, last,
@@ -52,9 +85,8 @@ def bronze_job(lake: Lake, searches: DataFrame, responses: DataFrame | None, fir
                base: str = "https://api.example.invalid", run: Run | None = None) -> BronzeResult:
     """Fetch every page of each saved search's daily windows and land them.
 
-    With recorded ``responses`` chains are resolved by pointer doubling;
-    with a ``live_endpoint`` (see ``sources.endpoint.HttpEndpoint``) they are
-    followed page by page. A topic-day lands only if all of its windows were
+    Pages come from recorded ``responses`` or a ``live_endpoint`` at ``base``, see
+    ``fetch_windows``. A topic-day lands only if all of its windows were
     fetched without failure; its folder is then replaced as a whole. The
     folder of a failed topic-day is left as it was. The report of all windows,
     with what failed and why, is added to the lake's fetch reports.
@@ -64,38 +96,25 @@ def bronze_job(lake: Lake, searches: DataFrame, responses: DataFrame | None, fir
     if windows_filter is not None:
         windows = windows.join(windows_filter, ["topic", "window_start"], "left_semi")
     windows = _checkpoint(windows.withColumn("process_data", compact_day("window_start")))
-    keyed = windows.select("query_id", "window_start", "max_pages")
-    if live_endpoint is not None:
-        requests = windows.select("query_id", "window_start", "max_pages", search.request_url(
-            F.col("query"), F.col("window_start"), F.col("window_end"), base).alias("url"))
-        report, taken = cursor.follow_cursors(live_endpoint, requests)
-    else:
-        asked = windows.select("query_id", "window_start").distinct()
-        begin, end = (dt.datetime.combine(_day(d), dt.time(), dt.timezone.utc) for d in (first, last))
-        responses = responses.where(F.col("window_start").between(F.lit(begin), F.lit(end)))
-        answers = _checkpoint(latest_answers(responses.join(asked, ["query_id", "window_start"], "left_semi")))
-        report, taken = cursor.resolve_chains(keyed, answers)
-        bodies = answers.select("query_id", "window_start", "response_id", "body")
-        taken = taken.join(bodies, ["query_id", "window_start", "response_id"])
-    report = _checkpoint(report.join(windows.select("query_id", "window_start", "topic", "process_data"),
-                                     ["query_id", "window_start"]))
-    bad_days = report.where("failed").select("topic", "process_data").distinct()
-    pages = (taken.join(report.select("query_id", "window_start", "topic", "process_data", "truncated"),
-                        ["query_id", "window_start"])
-             .join(bad_days, ["topic", "process_data"], "left_anti")
-             .select("topic", window_bound("window_start").alias("extract_data"), "query_id",
-                     "page_no", "truncated", "body", "process_data"))
-    pages = _checkpoint(pages)
+    report, taken = fetch_windows(windows, responses, live_endpoint, base)
+    report, pages = pages_of_whole_days(windows, report, taken, KEYS)
+    pages = _checkpoint(pages.withColumn("extract_data", window_bound("window_start")))
+    landed = _days_of(pages)
     report.withColumn("run_id", F.lit(run.run_id)).write.mode("append").parquet(lake.fetch_reports)
-    landed = sorted(tuple(r) for r in pages.select("topic", "process_data").distinct().collect())
     lake.record_commits("begun", landed, run)  # before any folder changes
-    (pages.repartitionByRange("topic", "extract_data", "query_id", "page_no")
-     .sortWithinPartitions("topic", "extract_data", "query_id", "page_no")
-     .select("topic", "extract_data", F.col("body").alias("value"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("topic", "extract_data").format("text").save(lake.bronze))
+    lines = pages.select("topic", "extract_data", "query_id", "page_no", F.col("body").alias("value"))
+    lake.replace_partitions(lines, lake.bronze, ["topic", "extract_data"], order=["query_id", "page_no"], fmt="text")
     lake.record_commits("bronze", landed, run)
-    return BronzeResult(pages.drop("process_data"), report, landed)
+    return BronzeResult(pages.select("topic", "extract_data", "query_id", "page_no", "truncated", "body"), report, landed)
+
+
+def pages_of_whole_days(windows: DataFrame, report: DataFrame, taken: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
+    """The report with each window's partition ``keys``, and the pages of those partitions
+    that had no failed window."""
+    window = ["query_id", "window_start"]
+    report = _checkpoint(report.join(windows.select(*window, *keys), window))
+    failed = report.where("failed").select(*keys).distinct()
+    return report, taken.join(report.select(*window, *keys, "truncated"), window).join(failed, keys, "left_anti")
 
 
 def silver_frames(lines: DataFrame):
@@ -107,69 +126,63 @@ def silver_frames(lines: DataFrame):
     return posts, users
 
 
-def silver_job(lake: Lake, lines: DataFrame, requested: list[tuple] | None = None,
-               run: Run | None = None) -> DataFrame:
-    """Flatten landed lines into the silver posts and users partitions of their topic-days.
+def replace_rows_of_pages(lake: Lake, pages: DataFrame, keys: list[str], posts_path: str, users_path: str,
+                          requested: DataFrame | None = None) -> DataFrame:
+    """Flatten pages into the posts and users partitions of their ``keys``.
 
-    Each body is parsed once into a checkpointed frame of post and user
-    arrays; both tables and the list of partitions they fill come from it.
-    Every requested (topic, run day) partition is replaced, by an empty one
-    when its lines hold no posts (or no users). Returns the posts written.
+    Each body is parsed once into a checkpointed frame of post and user arrays. Every
+    requested partition is replaced, by an empty one when its pages hold no posts (or
+    no users). Returns the partitions replaced: those requested, or all that have pages.
     """
-    keyed = spread(lines).withColumn("process_data", run_day_key(key_day(unescape_key("extract_data"))))
-    parsed = with_page(keyed.select("topic", "process_data", "body"))
-    arrays = _checkpoint(parsed.select("topic", "process_data", F.col("page.data").alias("data"),
+    parsed = with_page(pages.select(*keys, "body"))
+    arrays = _checkpoint(parsed.select(*keys, F.col("page.data").alias("data"),
                                        F.col("page.includes.users").alias("users")))
-    filled = arrays.groupBy("topic", "process_data").agg(
-        F.max(F.coalesce(F.size("data"), F.lit(0)) > 0).alias("has_posts"),
-        F.max(F.coalesce(F.size("users"), F.lit(0)) > 0).alias("has_users")).collect()
-    if requested is None:
-        requested = sorted((r.topic, r.process_data) for r in filled)
-    keys = ("topic", "process_data")
+    filled = _checkpoint(arrays.groupBy(*keys).agg(F.max(F.coalesce(F.size("data"), F.lit(0)) > 0).alias("has_posts"),
+                                                   F.max(F.coalesce(F.size("users"), F.lit(0)) > 0).alias("has_users")))
+    requested = filled.select(*keys) if requested is None else requested
     posts = (flatten.explode_elements(arrays, keys, F.col("data"), "post")
              .select(*[F.col(f"post.{c}").alias(c) for c in ("author_id", "conversation_id", "created_at", "id")],
                      *[F.col(f"post.public_metrics.{m}").alias(m) for m in METRICS],
                      F.col("post.text").alias("text"), *keys))
     users = (flatten.explode_elements(arrays, keys, F.col("users"), "u")
              .select(*[F.col(f"u.{c}").alias(c) for c in USER_COLUMNS], *keys))
-    lake.overwrite_partitions(posts, lake.posts, keys, requested, cluster_by=["id"],
-                              present=[(r.topic, r.process_data) for r in filled if r.has_posts])
-    lake.overwrite_partitions(users, lake.users, keys, requested, cluster_by=["id"],
-                              present=[(r.topic, r.process_data) for r in filled if r.has_users])
+    for rows, path, has_rows in ((posts, posts_path, "has_posts"), (users, users_path, "has_users")):
+        cleared = requested.join(filled.where(has_rows), keys, "left_anti")
+        lake.replace_partitions(rows, path, keys, cleared, order=["id"])
+    return requested
+
+
+def silver_job(lake: Lake, lines: DataFrame, requested: DataFrame | None = None,
+               run: Run | None = None) -> DataFrame:
+    """Flatten landed lines into the silver posts and users partitions of their topic-days.
+
+    ``requested`` lists topic-days (``topic, process_data``) to replace even if they have
+    no lines; by default, all that have lines are. Returns the posts written.
+    """
+    keyed = spread(lines).withColumn("process_data", run_day_key(key_day(unescape_key("extract_data"))))
+    requested = replace_rows_of_pages(lake, keyed, KEYS, lake.posts, lake.users, requested)
     lake.record_commits("silver", requested, run)
-    if not requested:
-        return lake.read_posts().where(F.lit(False))
-    days = sorted({d for _, d in requested})
-    return (lake.read_posts().where(F.col("process_data").isin(days))
-            .join(lake.spark.createDataFrame(requested, "topic string, process_data string"),
-                  list(keys), "left_semi"))
+    return rows_of(lake.read_posts(), requested)
 
 
-def gold_job(lake: Lake, posts: DataFrame, requested: list[tuple] | None = None,
+def gold_job(lake: Lake, posts: DataFrame, requested: DataFrame | None = None,
              run: Run | None = None) -> DataFrame:
-    """Daily engagement of each (topic, run day) partition of posts, written as gold."""
-    gold = engagement.daily_engagement(posts, keys=["topic", "process_data"])
+    """Daily engagement of each (topic, run day) partition of posts, written as gold.
+
+    ``requested`` lists topic-days to replace even if they have no posts."""
+    gold = engagement.daily_engagement(posts, keys=KEYS)
     gold = _checkpoint(gold.select("create_date", "n_usuarios", "n_like", "n_quote", "n_reply",
-                                   "n_retweet", "weekday", "topic", "process_data"))
-    if requested is None:
-        requested = sorted(tuple(r) for r in posts.select("topic", "process_data").distinct().collect())
-    lake.overwrite_partitions(gold, lake.gold, ["topic", "process_data"], requested)
+                                   "n_retweet", "weekday", *KEYS))
+    filled = _days_of(gold)
+    requested = filled if requested is None else requested
+    lake.replace_partitions(gold, lake.gold, KEYS, requested.join(filled, KEYS, "left_anti"))
     lake.record_commits("gold", requested, run)
     return gold
 
 
-def _gold_rows(lake: Lake, partitions: list[tuple]) -> DataFrame:
-    gold = lake.read_gold()
-    if not partitions:
-        return gold.where(F.lit(False))
-    keys = lake.spark.createDataFrame(partitions, "topic string, process_data string")
-    days = sorted({d for _, d in partitions})
-    return gold.where(F.col("process_data").isin(days)).join(keys, ["topic", "process_data"], "left_semi")
-
-
 def backfill(lake: Lake, searches: DataFrame, responses: DataFrame | None, first, last,
              days_per_pass: int | None = None,
-             on_commit: Callable[[str, list[tuple]], None] | None = None,
+             on_commit: Callable[[str, DataFrame], None] | None = None,
              run_id: str | None = None, **source) -> DataFrame:
     """Bronze, silver and gold for every day from ``first`` to ``last``, resumable.
 
@@ -179,46 +192,46 @@ def backfill(lake: Lake, searches: DataFrame, responses: DataFrame | None, first
     skipped, so starting it again after a stop finishes only the rest; any
     other is redone from bronze, also one that another run has written since.
     ``run_id`` names the run and is made from the range by default: give a new
-    one to redo every day. ``source`` goes to ``bronze_job`` (``live_endpoint``,
+    one to redo every day. ``on_commit`` is called after each stage with its name and the
+    topic-days. ``source`` goes to ``bronze_job`` (``live_endpoint``,
     ``base``). Returns the gold rows of the topic-days that the run completed.
     """
-    spark = lake.spark
     run_id = run_id or f"backfill {_day(first)} {_day(last)}"
     all_days = _run_days(first, last)
     step = days_per_pass or max(1, len(all_days))
     topics = searches.select("topic").distinct()
     for i in range(0, len(all_days), step):
         chunk = all_days[i:i + step]
-        done = lake.complete_days(run_id)
-        chunk_days = spark.createDataFrame([(d,) for d in chunk], "process_data string")
-        todo = (topics.crossJoin(F.broadcast(chunk_days))
-                .join(done, ["topic", "process_data"], "left_anti"))
+        days = lake.spark.createDataFrame([(d,) for d in chunk], "process_data string")
+        todo = (topics.crossJoin(F.broadcast(days))
+                .join(lake.complete_days(run_id), KEYS, "left_anti"))
         if todo.isEmpty():
             continue
-        day = F.to_date("process_data", "yyyyMMdd")
-        wanted = todo.select("topic", F.timestamp_seconds(F.unix_date(day).cast("bigint") * 86400)
-                             .alias("window_start"))
-        d0 = dt.datetime.strptime(chunk[0], "%Y%m%d").date()
-        d1 = dt.datetime.strptime(chunk[-1], "%Y%m%d").date()
-        run = Run(run_id)
-        bronze = bronze_job(lake, searches, responses, d0, d1, windows_filter=wanted, run=run, **source)
-        if on_commit:
-            on_commit("bronze", bronze.landed)
-        landed = sorted(bronze.landed)
-        lines = lake.read_bronze().where(F.col("extract_data").isin(
-            [f"{dt.datetime.strptime(d, '%Y%m%d'):%Y-%m-%dT%H:%M:%S}.00Z" for d in chunk]))
-        keys_df = spark.createDataFrame(landed, "topic string, process_data string")
-        lines = (lines.withColumn("process_data", run_day_key(key_day("extract_data")))
-                 .join(keys_df, ["topic", "process_data"], "left_semi").drop("process_data"))
-        posts = silver_job(lake, lines, requested=landed, run=run)
-        if on_commit:
-            on_commit("silver", landed)
-        gold_job(lake, posts, requested=landed, run=run)
-        if on_commit:
-            on_commit("gold", landed)
-    complete = lake.complete_days(run_id).where(F.col("process_data").isin(all_days))
-    parts = sorted(tuple(r) for r in complete.collect())
-    return _gold_rows(lake, parts)
+        wanted = todo.select("topic", utc_midnight(F.to_date("process_data", "yyyyMMdd")).alias("window_start"))
+        _all_stages(lake, searches, responses, _from_key(chunk[0]), _from_key(chunk[-1]), Run(run_id), on_commit,
+                    windows_filter=wanted, **source)
+    complete = lake.complete_days(run_id).where(F.col("process_data").between(all_days[0], all_days[-1])) if all_days \
+        else lake.complete_days(run_id).where("false")
+    return rows_of(lake.read_gold(), _checkpoint(complete))
+
+
+def _from_key(day: str) -> dt.date:
+    return dt.datetime.strptime(day, "%Y%m%d").date()
+
+
+def _all_stages(lake: Lake, searches: DataFrame, responses: DataFrame | None, first: dt.date, last: dt.date, run: Run,
+                on_commit: Callable[[str, DataFrame], None] | None = None, **source) -> DataFrame:
+    """Bronze, silver and gold of some days, one after the other. Returns the topic-days landed."""
+    done = on_commit or (lambda stage, days: None)
+    landed = bronze_job(lake, searches, responses, first, last, run=run, **source).landed
+    done("bronze", landed)
+    lines = lake.read_bronze().where(F.col("extract_data").between(*(f"{day}T00:00:00.00Z" for day in (first, last))))
+    lines = lines.withColumn("process_data", run_day_key(key_day("extract_data"))).join(landed, KEYS, "left_semi")
+    posts = silver_job(lake, lines.drop("process_data"), landed, run)
+    done("silver", landed)
+    gold_job(lake, posts, landed, run)
+    done("gold", landed)
+    return landed
 
 
 def daily_run(lake: Lake, searches: DataFrame, responses: DataFrame | None, day, **source) -> DataFrame:
@@ -228,17 +241,8 @@ def daily_run(lake: Lake, searches: DataFrame, responses: DataFrame | None, day,
     goes to ``bronze_job``: with a ``live_endpoint`` and the service's address
     as ``base``, pages are fetched from the service and ``responses`` is None.
     """
-    spark, run = lake.spark, Run(f"daily {_day(day)}")
-    d = _day(day)
-    bronze = bronze_job(lake, searches, responses, d, d, run=run, **source)
-    key = d.strftime("%Y-%m-%dT%H:%M:%S") + ".00Z"
-    keys_df = spark.createDataFrame(bronze.landed, "topic string, process_data string")
-    lines = (lake.read_bronze().where(F.col("extract_data") == key)
-             .withColumn("process_data", F.lit(d.strftime("%Y%m%d")))
-             .join(keys_df, ["topic", "process_data"], "left_semi").drop("process_data"))
-    posts = silver_job(lake, lines, requested=bronze.landed, run=run)
-    gold_job(lake, posts, requested=bronze.landed, run=run)
-    return _gold_rows(lake, bronze.landed)
+    landed = _all_stages(lake, searches, responses, _day(day), _day(day), Run(f"daily {_day(day)}"), **source)
+    return rows_of(lake.read_gold(), landed)
 
 
 def history_flatten(lake: Lake, lines: DataFrame, out: str) -> DataFrame:
@@ -273,11 +277,12 @@ def quarantine_job(lake: Lake, posts: DataFrame) -> DataFrame:
     (topic, run day). Returns the quarantined rows as written.
     """
     checked = _checkpoint(quality.quarantine_reason(posts))
-    requested = sorted(tuple(r) for r in checked.select("topic", "process_data").distinct().collect())
+    days = _checkpoint(checked.groupBy(*KEYS).agg(F.max(F.col("reason").isNull()).alias("has_valid"),
+                                                  F.max(F.col("reason").isNotNull()).alias("has_bad")))
     valid = checked.where(F.col("reason").isNull()).select(*POST_TABLE_COLUMNS)
-    bad = checked.where(F.col("reason").isNotNull()).select(*POST_COLUMNS, "reason", "topic", "process_data")
-    lake.overwrite_partitions(valid, lake.posts, ["topic", "process_data"], requested)
-    lake.overwrite_partitions(bad, lake.quarantine, ["topic", "process_data"], requested)
+    bad = checked.where(F.col("reason").isNotNull()).select(*POST_COLUMNS, "reason", *KEYS)
+    lake.replace_partitions(valid, lake.posts, KEYS, days.where("NOT has_valid"), order=["id"])
+    lake.replace_partitions(bad, lake.quarantine, KEYS, days.where("NOT has_bad"), order=["id"])
     return lake.read_quarantine()
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from postlake.operators import approx, authors, engagement, hashtags, quality, series
+from postlake.operators import approx, authors, engagement, hashtags, profiles, quality, replies, series
 from postlake.session import spread
 from postlake.sources.tables import read_table
 
@@ -238,3 +238,18 @@ def engagement_forecast(spark: SparkSession, root: str) -> DataFrame:
 def weekly_engagement(spark: SparkSession, root: str) -> DataFrame:
     """Exact weekly authors, rows, likes and active days per topic."""
     return series.weekly_engagement(_posts(spark, root))
+
+
+def posts_with_author(spark: SparkSession, root: str) -> DataFrame:
+    """Every post with its author's name and handle as known on its run day."""
+    return profiles.posts_with_author(_posts(spark, root), read_table(spark, root, "post_users"))
+
+
+def author_reply_latency(spark: SparkSession, root: str) -> DataFrame:
+    """How long each author's posts wait for the first reply by someone else."""
+    return replies.author_reply_latency(read_table(spark, root, "topic_posts"))
+
+
+def topic_overlap(spark: SparkSession, root: str) -> DataFrame:
+    """Share of authors who posted under both of two topics, by written date."""
+    return authors.topic_overlap(read_table(spark, root, "topic_posts"))

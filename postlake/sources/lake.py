@@ -14,19 +14,19 @@ so one Spark write covers every topic and day of a run):
 
 Writes replace only the partitions they produce (dynamic partition
 overwrite, which stages files and swaps them at commit, so a failed write
-leaves the earlier partition intact). A requested partition that produced
-no rows is replaced by an empty one.
+leaves the earlier partition intact). As Spark leaves a partition alone that gets no
+row, one that is to become empty gets a mark instead: a row with ``_empty`` set, or
+a blank line in bronze. All readers here pass over such marks.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from postlake.schemas import POSTS_DDL, USERS_DDL
 
@@ -37,6 +37,10 @@ COMMITS_DDL = ("stage string, topic string, process_data string, run_id string,
                "committed_at timestamp")
 
 STAGES = ("bronze", "silver", "gold")
+# What names a partition of silver and gold.
+KEYS = ["topic", "process_data"]
+# Set in the one row of a partition that holds nothing.
+EMPTY = "_empty"
 
 
 @dataclass(frozen=True)
@@ -46,15 +50,6 @@ class Run:
     attempt: str = field(default_factory=lambda: uuid.uuid4().hex)
 
 
-# Characters Spark escapes as %XX in partition folder names.
-_ESCAPED = set('"#%\'*/:=?\\\x7f{[]^')
-
-
-def escape_path_name(value: str) -> str:
-    """A partition value as Spark writes it in a folder name."""
-    return "".join(f"%{ord(c):02X}" if c in _ESCAPED or ord(c) < 0x20 else c for c in value)
-
-
 class Lake:
     """Paths, readers and writers of one lake root. ``fmt`` is the silver and
     gold file format ('parquet' by default; 'json' gives JSON Lines)."""
@@ -93,40 +88,46 @@ class Lake:
     def fetch_reports(self) -> str:
         return f"{self.root}/_fetch_reports"
 
+    def live(self, table: str) -> str:
+        """Tables of searches run on demand, by topic and ``extract_date``."""
+        return f"{self.root}/live/{table}"
+
     # -- readers ---------------------------------------------------------------
-    def _read(self, path: str, ddl: str, keys: Sequence[str]) -> DataFrame:
-        schema = self.spark.createDataFrame([], ddl + "".join(f", {k} string" for k in keys)).schema
+    def read(self, path: str, ddl: str, keys: Sequence[str]) -> DataFrame:
+        """A table partitioned by ``keys``; without rows if it has not been written yet."""
+        schema = f"{ddl}, {EMPTY} boolean" + "".join(f", {k} string" for k in keys)
         try:
-            return self.spark.read.format(self.fmt).schema(schema).load(path)
-        except Exception as e:  # the table has not been written yet
+            rows = self.spark.read.format(self.fmt).schema(schema).load(path)
+        except Exception as e:
             if "PATH_NOT_FOUND" not in str(e) and "does not exist" not in str(e):
                 raise
-            return self.spark.createDataFrame([], schema)
+            rows = self.spark.createDataFrame([], schema)
+        return rows.where(F.col(EMPTY).isNull()).drop(EMPTY)
 
     def read_bronze(self) -> DataFrame:
         """Every landed line: ``topic, extract_data`` (raw key form) and ``body``."""
         schema = "value string, topic string, extract_data string"
         try:
-            df = self.spark.read.format("text").schema(schema).load(self.bronze)
-            if not df.inputFiles():  # no partition folders yet: no lines
-                df = self.spark.createDataFrame([], schema)
+            known = self.spark.read.text(self.bronze).columns  # without keys there are no folders yet
+            df = (self.spark.read.format("text").schema(schema).load(self.bronze) if "extract_data" in known
+                  else self.spark.createDataFrame([], schema))
         except Exception as e:
             if not any(m in str(e) for m in ("PATH_NOT_FOUND", "does not exist", "single column")):
                 raise
             df = self.spark.createDataFrame([], schema)
-        return df.select("topic", "extract_data", F.col("value").alias("body"))
+        return df.where("value <> ''").select("topic", "extract_data", F.col("value").alias("body"))
 
     def read_posts(self) -> DataFrame:
-        return self._read(self.posts, POSTS_DDL, ["topic", "process_data"])
+        return self.read(self.posts, POSTS_DDL, ["topic", "process_data"])
 
     def read_users(self) -> DataFrame:
-        return self._read(self.users, USERS_DDL, ["topic", "process_data"])
+        return self.read(self.users, USERS_DDL, ["topic", "process_data"])
 
     def read_quarantine(self) -> DataFrame:
-        return self._read(self.quarantine, QUARANTINE_DDL, ["topic", "process_data"])
+        return self.read(self.quarantine, QUARANTINE_DDL, ["topic", "process_data"])
 
     def read_gold(self) -> DataFrame:
-        g = self._read(self.gold, GOLD_DDL, ["topic", "process_data"])
+        g = self.read(self.gold, GOLD_DDL, ["topic", "process_data"])
         return g.select("topic", "process_data", *[c for c in g.columns
                                                    if c not in ("topic", "process_data")])
 
@@ -139,47 +140,34 @@ class Lake:
             return self.spark.createDataFrame([], COMMITS_DDL)
 
     # -- writers ---------------------------------------------------------------
-    def overwrite_partitions(self, df: DataFrame, path: str, keys: Sequence[str],
-                             requested: Iterable[tuple] | None = None, fmt: str | None = None,
-                             present: Iterable[tuple] | None = None,
-                             cluster_by: Sequence[str] = ()) -> None:
-        """Replace the partitions present in ``df``; empty each requested one that is absent.
-
-        ``present`` lists the partitions ``df`` produces when the caller knows
-        them; otherwise they are listed from ``df`` after the write, so ``df``
-        should then be cheap to scan twice (checkpointed).
-
-        With ``cluster_by``, rows are range-partitioned by the partition keys
-        and those columns first, so each task writes one or a few partitions
-        (few files per folder) while a very large partition still spreads over
-        several tasks.
+    def replace_partitions(self, rows: DataFrame, path: str, keys: Sequence[str], cleared: DataFrame | None = None,
+                           order: Sequence[str] = (), fmt: str | None = None) -> None:
+        """Replace the partitions that ``rows`` has, and empty those of ``cleared``.
+
+        ``cleared`` lists further partitions by their ``keys``; all are emptied in the same
+        write. Rows are first gathered by partition, so that each gets few files. With
+        ``order`` they are dealt by ranges of the keys and these columns, so that a very
+        large partition spreads over several tasks; without it, each is written by one.
+        The format ``text`` takes the column ``value``.
         """
         fmt = fmt or self.fmt
-        if cluster_by:
-            df = df.repartitionByRange(*keys, *cluster_by)
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        gathered = (rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order) if order
+                    else rows.repartition(*keys))
+        gathered = (gathered.select("value", *keys) if fmt == "text"
+                    else gathered.withColumn(EMPTY, F.lit(None).cast("boolean")))
+        if cleared is not None:
+            marks = {f.name: F.lit("" if fmt == "text" else f.name == EMPTY or None).cast(f.dataType)
+                     for f in gathered.schema if f.name not in keys}
+            gathered = gathered.unionByName(cleared.select(*keys).distinct().withColumns(marks))
+        (gathered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*keys).format(fmt).save(path))
-        if requested is None:
-            return
-        if present is None:
-            present = {tuple(r) for r in df.select(*keys).distinct().collect()}
-        present = set(map(tuple, present))
-        data_schema = T.StructType([f for f in df.schema.fields if f.name not in keys])
-        empty = self.spark.createDataFrame([], data_schema)
-        for key in sorted(set(map(tuple, requested)) - present):
-            leaf = "/".join(f"{k}={escape_path_name(str(v))}" for k, v in zip(keys, key))
-            empty.write.mode("overwrite").format(fmt).save(f"{path}/{leaf}")
-
-    def record_commits(self, stage: str, partitions: Iterable[tuple], run: Run | None = None) -> None:
-        """Append one row for each (topic, run day) to the commit log."""
+
+    def record_commits(self, stage: str, days: DataFrame, run: Run | None = None) -> None:
+        """Append one row for each (topic, run day) of ``days`` to the commit log."""
         run = run or Run()
-        rows = [(stage, t, d, run.run_id, run.attempt) for t, d in partitions]
-        if not rows:
-            return
-        df = (self.spark.createDataFrame(
-            rows, "stage string, topic string, process_data string, run_id string, attempt string")
-              .withColumn("committed_at", F.current_timestamp()))
-        df.coalesce(1).write.mode("append").parquet(self.commits)
+        (days.select(F.lit(stage).alias("stage"), *KEYS, F.lit(run.run_id).alias("run_id"),
+                     F.lit(run.attempt).alias("attempt"), F.current_timestamp().alias("committed_at"))
+         .coalesce(1).write.mode("append").parquet(self.commits))
 
     def complete_days(self, run_id: str) -> DataFrame:
         """(topic, process_data) that this run took through all stages.

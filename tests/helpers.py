@@ -9,7 +9,8 @@ import os
 
 import duckdb
 
-TABLES = ["search_queries", "api_responses", "bronze_pages", "posts", "post_users"]
+TABLES = ["search_queries", "api_responses", "bronze_pages", "posts", "post_users", "topic_posts", "search_runs",
+          "run_answers"]
 
 
 def data_dir(name: str) -> str:

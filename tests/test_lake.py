@@ -72,6 +72,7 @@ def _post(pid, author, day, likes):
 
 
 def _run(spark, lake, key, bodies, requested):
+    requested = spark.createDataFrame(requested, "topic string, process_data string")
     posts = jobs.silver_job(lake, _lines(spark, "t", key, bodies), requested=requested)
     jobs.gold_job(lake, posts, requested=requested)
 
