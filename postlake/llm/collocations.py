@@ -11,19 +11,24 @@ to the next length are ranked anew and take the place of the first word.
 Numbers hold within a block only; between blocks phrases are added up by their text,
 so counts are exact. A phrase can only be frequent if the two phrases inside it, one
 word shorter, are frequent: each length looks up those of the last one in a bitmap of
-fixed size, which may let a few more through but loses none.
+fixed size, which may let a few more through but loses none. Pairs of frequent words are
+still very many, and most are rare: these are first counted by hashed cells, in two bytes
+each, and only pairs whose cell is full enough go on to be counted by their text.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from postlake.llm.bitmaps import has_cells, share_cells
+from postlake.llm.bitmaps import cell_pages, has_cells, share_cells, share_full_cells
 from postlake.llm.numbered import LOWER, as_text, numbered_blocks
 from postlake.llm.words import mix, run_hashes
 from postlake.session import fresh_dir, shared_dir
@@ -39,6 +44,7 @@ FILTER_BITS = 27
 BATCH_ROWS = 20_000
 
 _BREAK = b"\xff"  # no byte of UTF-8
+_packer = pa.Codec("zstd", 1)
 _PIECES = bytes(255 if b in b".,;:!?\n\x0b\x0c\r" else b for b in LOWER)
 
 
@@ -66,9 +72,10 @@ def collocations(docs: DataFrame, least: int = 100, top: int = 2000) -> DataFram
     spark = docs.sparkSession
     shared_dir(spark)
     folder = fresh_dir(spark, "word-numbers")
-    # uncompressed, so that the usual limit on a task's input bounds what it holds
+    # numbers are packed block by block, and the file isn't, so that the usual limit on a
+    # task's input bounds what it holds
     (docs.select("text", F.coalesce("lang", F.lit("und")).alias("lang"))
-     .mapInArrow(_number, "lang string, words array<string>, counts array<long>, numbers binary")
+     .mapInArrow(_number, "lang string, words array<string>, counts array<long>, n int, numbers binary")
      .write.option("compression", "none").parquet(folder))
     blocks = spark.read.parquet(folder)
     words = (blocks.select("lang", F.inline(F.arrays_zip("words", "counts"))).groupBy("lang", "words")
@@ -78,9 +85,12 @@ def collocations(docs: DataFrame, least: int = 100, top: int = 2000) -> DataFram
     levels = [words.where("phrase IS NOT NULL")]
     for k in range(2, LONGEST + 1):
         shorter = share_cells(_cells(levels[-1], k - 1), FILTER_BITS)
-        levels.append(_count(blocks, shorter, k).groupBy("lang", "phrase").agg(F.sum("f").alias("f"))
+        full = share_full_cells(_pair_cells(blocks, shorter), least, FILTER_BITS) if k == 2 else None
+        levels.append(_count(blocks, shorter, full, k).groupBy("lang", "phrase").agg(F.sum("f").alias("f"))
                       .where(F.col("f") >= least).withColumn("k", F.lit(k)).checkpoint())
         shorter.destroy()
+        if full:
+            full.destroy()
     frequent = levels[0]
     for level in levels[1:]:
         frequent = frequent.unionByName(level)
@@ -91,7 +101,7 @@ def collocations(docs: DataFrame, least: int = 100, top: int = 2000) -> DataFram
 
 def _number(batches):
     """Blocks of one language: the words by falling frequency, how often each occurs,
-    and the text as their numbers, -1 for a break. The null word counts all words."""
+    and the text as ``n`` numbers, packed, -1 for a break. The null word counts all words."""
     for block in numbered_blocks(batches, ("lang",), split_pieces, BLOCK_WORDS):
         langs = np.array([lang for lang, in block.keys], object)
         for lang in dict.fromkeys(langs):
@@ -104,8 +114,8 @@ def _number(batches):
             names = [block.words[k] for k in order]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([lang], pa.string()), _one_list(pa.concat_arrays([as_text(names), pa.nulls(1, pa.string())])),
-                 _one_list(pa.array(np.append(counts[order], counts.sum()))),
-                 pa.array([rank[text].tobytes()], pa.binary())], ["lang", "words", "counts", "numbers"])
+                 _one_list(pa.array(np.append(counts[order], counts.sum()))), pa.array([len(text)], pa.int32()),
+                 pa.array([_packer.compress(rank[text].tobytes(), asbytes=True)], pa.binary())], ["lang", "words", "counts", "n", "numbers"])
 
 
 def _one_list(values: pa.Array) -> pa.ListArray:
@@ -146,35 +156,65 @@ def _ranks(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return rank[place]
 
 
-def _count(blocks: DataFrame, shorter, k: int) -> DataFrame:
-    """How often phrases of ``k`` words occur in each block, where both phrases
-    inside that are one word shorter are in the bitmap ``shorter``."""
-    def count(batches):
+@dataclass
+class Phrases:
+    """The phrases of ``k`` words in a block whose parts, one word shorter, may both be frequent."""
+    lang: str
+    words: pa.Array
+    text: np.ndarray
+    start: np.ndarray
+    hashes: np.ndarray
+
+    @classmethod
+    def of_blocks(cls, batches, shorter: np.ndarray, k: int):
+        """One for each block; ``shorter`` is the bitmap of frequent phrases of ``k - 1`` words."""
         for batch in batches:
             for row in range(batch.num_rows):
                 lang, words = batch.column("lang")[row].as_py(), batch.column("words")[row].values[:-1]
-                text = np.frombuffer(batch.column("numbers")[row].as_py(), np.int32).astype(np.int64)
-                hashes = np.append(_word_hashes(words.to_pylist(), lang), np.uint64(0))  # the last is for breaks
-                usable = has_cells(shorter.value, mix(run_hashes(hashes[text], k - 1), FILTER_BITS))
+                packed, n = batch.column("numbers")[row].as_buffer(), batch.column("n")[row].as_py()
+                text = np.frombuffer(_packer.decompress(packed, n * 4), np.int32).astype(np.int64)
+                hashes = np.append(_word_hashes(words.to_pylist(), lang), np.uint64(0))[text]  # the last is for breaks
+                usable = has_cells(shorter, mix(run_hashes(hashes, k - 1), FILTER_BITS))
                 for offset in range(k - 1):
                     usable &= text[offset:len(text) - k + 2 + offset] >= 0
-                start = np.flatnonzero(usable[:-1] & usable[1:])
-                first, parts = text[start], [text[start]]
-                for offset in range(1, k - 1):
-                    parts.append(text[start + offset])
-                    first = _ranks(first, parts[-1])
-                second = text[start + k - 1]
-                a, b, n = count_pairs(first, second)
-                example = np.zeros(first.max(initial=-1) + 1, np.int64)
-                example[first] = np.arange(len(first))
-                columns = [words.take(pa.array(part[example[a]])) for part in parts] + [words.take(pa.array(b))]
-                for start in range(0, len(n), BATCH_ROWS):
-                    some = [column[start:start + BATCH_ROWS] for column in columns]
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([lang] * len(some[0]), pa.string()), pc.binary_join_element_wise(*some, " "),
-                         pa.array(n[start:start + BATCH_ROWS])], ["lang", "phrase", "f"])
-
-    return blocks.select("lang", "words", "numbers").mapInArrow(count, "lang string, phrase string, f long")
+                yield cls(lang, words, text, np.flatnonzero(usable[:-1] & usable[1:]), hashes)
+
+    def cells(self) -> np.ndarray:
+        """The cells of pairs of words."""
+        return mix(run_hashes(self.hashes, 2)[self.start], FILTER_BITS)
+
+
+def _pair_cells(blocks: DataFrame, words: Broadcast) -> DataFrame:
+    def name(batches):
+        for phrases in Phrases.of_blocks(batches, words.value, 2):
+            yield cell_pages(phrases.cells())
+
+    return blocks.select("lang", "words", "n", "numbers").mapInArrow(name, "page int, cells binary")
+
+
+def _count(blocks: DataFrame, shorter: Broadcast, full: Broadcast | None, k: int) -> DataFrame:
+    """How often phrases of ``k`` words occur in each block, where both phrases inside
+    that are one word shorter are in the bitmap ``shorter``, and pairs also in ``full``."""
+    def count(batches):
+        for phrases in Phrases.of_blocks(batches, shorter.value, k):
+            text, start = phrases.text, phrases.start
+            if full:
+                start = start[has_cells(full.value, phrases.cells())]
+            first, parts = text[start], [text[start]]
+            for offset in range(1, k - 1):
+                parts.append(text[start + offset])
+                first = _ranks(first, parts[-1])
+            a, b, n = count_pairs(first, text[start + k - 1])
+            example = np.zeros(first.max(initial=-1) + 1, np.int64)
+            example[first] = np.arange(len(first))
+            columns = [phrases.words.take(pa.array(part[example[a]])) for part in parts] + [phrases.words.take(pa.array(b))]
+            for at in range(0, len(n), BATCH_ROWS):
+                some = [column[at:at + BATCH_ROWS] for column in columns]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([phrases.lang] * len(some[0]), pa.string()), pc.binary_join_element_wise(*some, " "),
+                     pa.array(n[at:at + BATCH_ROWS])], ["lang", "phrase", "f"])
+
+    return blocks.select("lang", "words", "n", "numbers").mapInArrow(count, "lang string, phrase string, f long")
 
 
 def _parts(phrase: Column, k: Column) -> Column:
@@ -194,7 +234,8 @@ def _maximal(frequent: DataFrame) -> DataFrame:
 
 
 def _scored(phrases: DataFrame, frequent: DataFrame, totals: DataFrame) -> DataFrame:
-    """The lowest score over all cuts. Both parts of a frequent phrase are frequent."""
+    """The lowest score over all cuts. Both parts of a frequent phrase are frequent.
+    ``totals`` has a row for each language."""
     words = F.split("phrase", " ")
     cut = F.explode(F.sequence(F.lit(1), F.col("k") - 1))
     cuts = phrases.select("lang", "phrase", "k", F.col("f").alias("a"), cut.alias("cut")).withColumns({
@@ -204,6 +245,6 @@ def _scored(phrases: DataFrame, frequent: DataFrame, totals: DataFrame) -> DataF
     wide = lambda name: F.col(name).cast("decimal(38,0)")
     score = F.call_function("div", wide("a") * wide("n") * F.lit(1000), wide("l") * wide("r"))
     return (cuts.join(part.toDF("lang", "left", "l"), ["lang", "left"]).join(part.toDF("lang", "right", "r"), ["lang", "right"])
-            .join(totals, "lang").withColumn("score", score).groupBy("lang", "phrase", "a", "n")
+            .join(F.broadcast(totals), "lang").withColumn("score", score).groupBy("lang", "phrase", "a", "n")
             .agg(F.min(F.struct("score", "cut", "l", "r")).alias("lowest"))
             .select("lang", "phrase", "a", "n", "lowest.l", "lowest.r", "lowest.score"))

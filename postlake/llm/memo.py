@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import gc
 from collections.abc import Callable
 
 #: Longer keys are worked out each time, so that a memo's size in bytes is bounded too.
@@ -29,6 +31,16 @@ class Memo(dict):
         return value
 
 
+def release_memory() -> None:
+    """Give memory that is no longer used back to the system, after a model has been fitted
+    in a process that lives on. The C library keeps it otherwise; where it has no such call,
+    nothing happens."""
+    gc.collect()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 _owner: tuple[str, Callable[[], None]] = ("", lambda: None)
 
 

@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from postlake.llm.linear_svm import FixedScore, chance, fit_chance, fit_hinge, labelled_sample, score_texts
-from postlake.llm.memo import Memo
+from postlake.llm.memo import Memo, release_memory
 
 #: Letters in a sequence, the most letters it may span, and what each letter of span costs.
 LETTERS, SPAN, DECAY = 4, 7, 0.7
@@ -235,6 +235,7 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, learn_from: str, sample:
 def without_toxic(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, threshold: float = 0.3) -> DataFrame:
     """The rows of ``docs``, with all their columns, whose text scores below ``threshold``."""
     model = docs.sparkSession.sparkContext.broadcast(fit_toxicity(docs, labels, sample))
+    release_memory()
 
     def keep(batches):
         for batch in batches:
