@@ -11,9 +11,9 @@ to the next length are ranked anew and take the place of the first word.
 Numbers hold within a block only; between blocks phrases are added up by their text,
 so counts are exact. A phrase can only be frequent if the two phrases inside it, one
 word shorter, are frequent: each length looks up those of the last one in a bitmap of
-fixed size, which may let a few more through but loses none. Pairs of frequent words are
-still very many, and most are rare: these are first counted by hashed cells, in two bytes
-each, and only pairs whose cell is full enough go on to be counted by their text.
+fixed size, which may let a few more through but loses none. What is left is still much,
+and most of it is rare: phrases are first counted by hashed cells, in two bytes each, and
+only those whose cell is full enough go on to be counted by their text.
 """
 
 from __future__ import annotations
@@ -85,12 +85,11 @@ def collocations(docs: DataFrame, least: int = 100, top: int = 2000) -> DataFram
     levels = [words.where("phrase IS NOT NULL")]
     for k in range(2, LONGEST + 1):
         shorter = share_cells(_cells(levels[-1], k - 1), FILTER_BITS)
-        full = share_full_cells(_pair_cells(blocks, shorter), least, FILTER_BITS) if k == 2 else None
+        full = share_full_cells(_phrase_cells(blocks, shorter, k), least, FILTER_BITS)
         levels.append(_count(blocks, shorter, full, k).groupBy("lang", "phrase").agg(F.sum("f").alias("f"))
                       .where(F.col("f") >= least).withColumn("k", F.lit(k)).checkpoint())
         shorter.destroy()
-        if full:
-            full.destroy()
+        full.destroy()
     frequent = levels[0]
     for level in levels[1:]:
         frequent = frequent.unionByName(level)
@@ -158,12 +157,13 @@ def _ranks(first: np.ndarray, second: np.ndarray) -> np.ndarray:
 
 @dataclass
 class Phrases:
-    """The phrases of ``k`` words in a block whose parts, one word shorter, may both be frequent."""
+    """The phrases of ``k`` words in a block whose parts, one word shorter, may both be
+    frequent: where they start in ``text``, and their cells."""
     lang: str
     words: pa.Array
     text: np.ndarray
     start: np.ndarray
-    hashes: np.ndarray
+    cells: np.ndarray
 
     @classmethod
     def of_blocks(cls, batches, shorter: np.ndarray, k: int):
@@ -177,29 +177,25 @@ class Phrases:
                 usable = has_cells(shorter, mix(run_hashes(hashes, k - 1), FILTER_BITS))
                 for offset in range(k - 1):
                     usable &= text[offset:len(text) - k + 2 + offset] >= 0
-                yield cls(lang, words, text, np.flatnonzero(usable[:-1] & usable[1:]), hashes)
+                start = np.flatnonzero(usable[:-1] & usable[1:])
+                yield cls(lang, words, text, start, mix(run_hashes(hashes, k)[start], FILTER_BITS))
 
-    def cells(self) -> np.ndarray:
-        """The cells of pairs of words."""
-        return mix(run_hashes(self.hashes, 2)[self.start], FILTER_BITS)
 
-
-def _pair_cells(blocks: DataFrame, words: Broadcast) -> DataFrame:
+def _phrase_cells(blocks: DataFrame, shorter: Broadcast, k: int) -> DataFrame:
+    """The cells of all phrases of ``k`` words that may be frequent."""
     def name(batches):
-        for phrases in Phrases.of_blocks(batches, words.value, 2):
-            yield cell_pages(phrases.cells())
+        for phrases in Phrases.of_blocks(batches, shorter.value, k):
+            yield cell_pages(phrases.cells)
 
     return blocks.select("lang", "words", "n", "numbers").mapInArrow(name, "page int, cells binary")
 
 
-def _count(blocks: DataFrame, shorter: Broadcast, full: Broadcast | None, k: int) -> DataFrame:
+def _count(blocks: DataFrame, shorter: Broadcast, full: Broadcast, k: int) -> DataFrame:
     """How often phrases of ``k`` words occur in each block, where both phrases inside
-    that are one word shorter are in the bitmap ``shorter``, and pairs also in ``full``."""
+    that are one word shorter are in the bitmap ``shorter``, and its cell is in ``full``."""
     def count(batches):
         for phrases in Phrases.of_blocks(batches, shorter.value, k):
-            text, start = phrases.text, phrases.start
-            if full:
-                start = start[has_cells(full.value, phrases.cells())]
+            text, start = phrases.text, phrases.start[has_cells(full.value, phrases.cells)]
             first, parts = text[start], [text[start]]
             for offset in range(1, k - 1):
                 parts.append(text[start + offset])
