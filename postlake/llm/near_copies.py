@@ -41,7 +41,7 @@ BLOCK_SETS, BLOCK_SHINGLES = 1500, 1_000_000
 COMMON = 32
 #: Words that one block of documents holds, about.
 BLOCK_WORDS = 400_000
-FILTER_BITS = 27
+FILTER_BITS = 25
 
 
 def shingle_set(words: np.ndarray) -> np.ndarray:
