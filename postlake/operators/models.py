@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from postlake.functions.dates import weekday
 from postlake.operators.engagement import daily_engagement
-from postlake.operators.flatten import post_elements
 
 
 def fit_trend_weekday(daily: DataFrame, target: str) -> DataFrame:
@@ -53,19 +52,19 @@ def forecast_daily(posts: DataFrame, horizon: int = 7) -> DataFrame:
     out = ahead.withColumn("weekday", weekday("forecast_date"))
     for target, name in (("n_like", "pred_like"), ("n_usuarios", "pred_authors")):
         fit = fit_trend_weekday(daily, target)
-        pred = F.greatest(F.lit(0.0), F.col("c") + F.col("b") * F.datediff("forecast_date", "t0"))
-        out = (out.join(fit, ["topic", "weekday"], "left")
-               .withColumn(name, pred).drop("t0", "b", "c"))
+        # a weekday that the topic has not had yet gets the mean of those it has had
+        usual = fit.groupBy("topic").agg(F.first("t0").alias("t0"), F.first("b").alias("b"), F.avg("c").alias("usual"))
+        level = F.coalesce("c", "usual") + F.col("b") * F.datediff("forecast_date", "t0")
+        out = (out.join(fit.select("topic", "weekday", "c"), ["topic", "weekday"], "left").join(usual, "topic", "left")
+               .withColumn(name, F.greatest(F.lit(0.0), level)).drop("t0", "b", "c", "usual"))
     return out.select("topic", "forecast_date", "weekday", "pred_like", "pred_authors")
 
 
-def labelled_posts(lines: DataFrame) -> DataFrame:
-    """Post elements of landed pages with their declared language, lower-cased and trimmed."""
-    posts = post_elements(lines)
-    lang = F.lower(F.trim(F.col("post.lang")))
-    return posts.select("line_id", F.col("post.id").alias("post_id"), F.col("post.text").alias("text"),
-                        F.when(lang.isNull() | lang.isin("", "und"), F.lit(None).cast("string")).otherwise(lang)
-                        .alias("lang")).where(F.col("text").isNotNull())
+def set_language(lang: str = "lang") -> F.Column:
+    """A declared language, trimmed and lower-cased; null where the service was unsure
+    (``und``) or found no words (``qme``)."""
+    code = F.lower(F.trim(lang))
+    return F.when(~code.isin("", "und", "qme"), code)
 
 
 def language_pipeline(n: int = 3, features: int = 1 << 18) -> Pipeline:
@@ -78,20 +77,17 @@ def language_pipeline(n: int = 3, features: int = 1 << 18) -> Pipeline:
     ])
 
 
-def classify_languages(lines: DataFrame) -> DataFrame:
-    """Train on posts whose language is declared; predict the others.
+def classify_languages(posts: DataFrame) -> DataFrame:
+    """Learn from posts whose language is set; predict it for the others.
 
-    Returns one row per post element without a usable language:
-    ``line_id, post_id, predicted_lang, confidence``.
+    ``posts`` needs ``row_id, text, lang``. Returns ``row_id`` and ``predicted_lang``, one
+    row for each post whose language isn't set. Equal texts get equal predictions, null and
+    empty ones the most frequent language; without any language to learn from, all get null.
     """
-    data = labelled_posts(lines)
-    known = data.where(F.col("lang").isNotNull())
+    data = posts.select("row_id", F.coalesce("text", F.lit("")).alias("text"), set_language().alias("lang"))
+    known, unknown = data.where("lang IS NOT NULL"), data.where("lang IS NULL")
+    if known.isEmpty():
+        return unknown.select("row_id", F.lit(None).cast("string").alias("predicted_lang"))
     model = language_pipeline().fit(known)
-    labels = model.stages[0].labels
-    unknown = data.where(F.col("lang").isNull())
-    scored = PipelineModel(stages=model.stages[1:]).transform(unknown)
-    to_lang = IndexToString(inputCol="prediction", outputCol="predicted_lang", labels=labels)
-    from pyspark.ml.functions import vector_to_array
-    return (to_lang.transform(scored)
-            .select("line_id", "post_id", "predicted_lang",
-                    F.array_max(vector_to_array("probability")).alias("confidence")))
+    to_lang = IndexToString(inputCol="prediction", outputCol="predicted_lang", labels=model.stages[0].labels)
+    return to_lang.transform(PipelineModel(stages=model.stages[1:]).transform(unknown)).select("row_id", "predicted_lang")

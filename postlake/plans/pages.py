@@ -101,9 +101,3 @@ def reply_graph_components(spark: SparkSession, root: str) -> DataFrame:
 def reply_graph_rank(spark: SparkSession, root: str) -> DataFrame:
     """Weighted PageRank of users over the reply graph."""
     return graph.reply_graph_rank(_lines(spark, root))
-
-
-def post_language_classifier(spark: SparkSession, root: str) -> DataFrame:
-    """Predicted language of posts whose declared language is missing or undetermined."""
-    from postlake.operators.models import classify_languages
-    return classify_languages(_lines(spark, root))

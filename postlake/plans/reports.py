@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from postlake.operators import approx, authors, engagement, hashtags, profiles, quality, replies, series
+from postlake.operators import approx, authors, engagement, hashtags, models, profiles, quality, replies, series
 from postlake.session import spread
 from postlake.sources.tables import read_table
 
@@ -253,3 +253,8 @@ def author_reply_latency(spark: SparkSession, root: str) -> DataFrame:
 def topic_overlap(spark: SparkSession, root: str) -> DataFrame:
     """Share of authors who posted under both of two topics, by written date."""
     return authors.topic_overlap(read_table(spark, root, "topic_posts"))
+
+
+def post_language_classifier(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted language of posts whose declared language is missing or undetermined."""
+    return models.classify_languages(read_table(spark, root, "topic_posts"))

@@ -5,10 +5,12 @@ import itertools
 from collections import defaultdict
 
 import regex
+from pyspark.sql import functions as F
 
 from postlake.operators import models as M
 from postlake.operators import near_duplicates as N
 from postlake.sources.tables import read_table
+from tests.helpers import data_dir
 
 
 def _norm(text):
@@ -78,26 +80,31 @@ def test_forecast_recovers_trend_and_weekday(spark):
 
 
 def F_lit0():
-    from pyspark.sql import functions as F
     return F.lit(0).cast("bigint")
 
 
-def test_language_held_out_accuracy(spark):
-    """Made-up posts whose words come from one language each; the model must learn it."""
-    import random
-    from pyspark.sql import functions as F
-    words = {"en": "the and with data team today night review every still really what".split(),
-             "es": "el la con datos equipo hoy noche revisión cada todavía muy qué".split(),
-             "pt": "o a com dados equipe hoje noite revisão cada ainda muito que".split()}
-    rnd = random.Random(3)
-    rows = []
-    for i in range(600):
-        lang = ["en", "es", "pt"][i % 3]
-        text = " ".join(rnd.choice(words[lang]) for _ in range(8))
-        rows.append((i, f"p{i}", text, lang if i % 5 else None))
-    data = spark.createDataFrame(rows, "line_id bigint, post_id string, text string, lang string")
-    train = data.where("lang IS NOT NULL")
-    model = M.language_pipeline().fit(train.where("line_id % 10 <> 1"))
-    held = model.transform(train.where("line_id % 10 = 1"))
-    acc = held.agg(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0]
-    assert acc > 0.9
+def test_languages_come_back(spark):
+    """Every tenth declared language is taken out, then predicted."""
+    posts = read_table(spark, data_dir("sf0.01"), "topic_posts")
+    declared = {r.row_id: r.lang for r in posts.select("row_id", M.set_language().alias("lang")).collect()}
+    taken = F.pmod(F.xxhash64("row_id"), F.lit(10)) == 0
+    got = {r.row_id: r.predicted_lang for r in M.classify_languages(
+        posts.withColumn("lang", F.when(~taken, F.col("lang")))).collect()}
+    assert {k for k, lang in declared.items() if lang is None} <= set(got)
+    texts = {r.row_id: r.text for r in posts.where("text IS NOT NULL").collect() if any(map(str.isalpha, r.text or ""))}
+    hits = [got[k] == declared[k] for k in got if declared[k] and k in texts]
+    assert len(hits) > 200 and sum(hits) >= 0.9 * len(hits)
+    same = defaultdict(set)
+    for k in got:
+        same[texts.get(k)].add(got[k])
+    assert all(len(langs) == 1 for text, langs in same.items() if text)
+    nothing = M.classify_languages(posts.withColumn("lang", F.lit("und")))
+    assert {r.predicted_lang for r in nothing.collect()} == {None}
+
+
+def test_forecast_of_an_unseen_weekday(spark):
+    """Three days of history, none of them a Sunday."""
+    rows = [("t", f"a{d}", f"2025-03-0{d}T12:00:00.000000+0000", 100, 0, 0, 0) for d in (3, 4, 5)]
+    posts = spark.createDataFrame(rows, "topic string, author_id string, created_at string, like_count bigint, "
+                                        "quote_count bigint, reply_count bigint, retweet_count bigint")
+    assert {round(r.pred_like) for r in M.forecast_daily(posts).collect()} == {100}
