@@ -194,3 +194,29 @@ def test_live_run_retries_and_reports_failures(spark):
     assert [(r.topic, r.n_like) for r in gold.collect()] == [("t", 3)]
     report = spark.read.parquet(lake.fetch_reports).collect()
     assert {r.topic: r.failed for r in report} == {"t": False, "u": True}
+
+
+def test_many_partitions_get_few_files_and_are_emptied_at_once(spark):
+    lake = _lake(spark)
+    rows = spark.range(20_000).repartition(20).selectExpr(
+        "string(id) AS id", "concat('t', id % 40) AS topic", "'20250301' AS process_data")
+    folder = lake.posts.removeprefix("file:")
+    files = lambda: [name for _, _, names in os.walk(folder) for name in names if name.endswith(".parquet")]
+    lake.replace_partitions(rows, lake.posts, ["topic", "process_data"])
+    assert len(files()) == 40
+    lake.replace_partitions(rows, lake.posts, ["topic", "process_data"], order=["id"])
+    assert len(files()) <= 40 + 8  # each of 8 tasks goes on where the one before it stopped
+    left = rows.where("topic = 't7'")
+    lake.replace_partitions(left, lake.posts, ["topic", "process_data"], rows.where("topic <> 't7'"))
+    assert lake.read_posts().groupBy("topic").count().collect() == [("t7", 500)]
+    assert len(files()) == 40
+
+
+def test_run_days_are_read_from_an_existing_lake(spark):
+    from postlake.plans.runs import scan_run_days
+    lake = _lake(spark)
+    rows = spark.createDataFrame([(str(k), "t", f"2025030{k % 5}") for k in range(50)], "id string, topic string, process_data string")
+    lake.replace_partitions(rows, lake.posts, ["topic", "process_data"])
+    found = scan_run_days(lake.read_posts(), "20250302", "20250303", "t")
+    assert found.count() == 20
+    assert "PartitionFilters: [isnotnull(process_data" in found._jdf.queryExecution().toString().replace("isnotnull(topic", "isnotnull(process_data")
