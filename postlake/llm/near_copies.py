@@ -140,10 +140,15 @@ def _meetings(sets: DataFrame, percent: int, tables: str = "true") -> DataFrame:
             before = lambda late, offset: np.maximum(late - offset, 0)
             same = lambda late, offset: (late >= offset) & (key[late] == key[before(late, offset)])
             full = same(late, FEW)
-            pairs = []
+            new = np.diff(key, prepend=~key[:1]) != 0
+            head = np.maximum.accumulate(np.where(new, np.arange(len(key)), 0))[late]
+            # the first set over the limit is linked to all before it, later ones to the
+            # first that is at hand, so that few steps lead from any set to any other
+            found = full & (crowd[late] != crowd[head])
+            ends = np.sort(np.stack([doc[head], doc[late]])[:, found], axis=0)
+            pairs = [np.concatenate([ends, full[None, found]])]
             for offset in range(1, FEW + 1):
-                # the first set over the limit is linked to all before it, later ones to the last
-                links = full if offset == 1 else full & ~same(late, FEW + 1)
+                links = full & ~same(late, FEW + 1)
                 sizes = np.sort(np.stack([size[before(late, offset)], size[late]]), axis=0)
                 found = same(late, offset) & (crowd[late] != crowd[before(late, offset)]) & (
                     links | ~full & (100 * sizes[0] >= percent * sizes[1]))
