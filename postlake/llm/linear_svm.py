@@ -26,12 +26,12 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, most: int) -
 
 
 def fit_hinge(features: list[tuple[np.ndarray, np.ndarray]], positive: np.ndarray, width: int,
-              cost: float = 1.0, rounds: int = 20, seed: int = 0) -> np.ndarray:
+              cost: float | np.ndarray = 1.0, rounds: int = 20, seed: int = 0) -> np.ndarray:
     """Weights that minimise the hinge loss, by dual coordinate descent.
 
     Each row is given by the places and values of its non-zero features. Each
     step solves for the dual variable of one row alone. Rows of the rarer class
-    cost more, so that both classes weigh the same.
+    cost more, so that both classes weigh the same. ``cost`` may differ by row.
     """
     weights, alpha = np.zeros(width), np.zeros(len(features))
     sign = np.where(positive, 1.0, -1.0)

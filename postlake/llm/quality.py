@@ -29,7 +29,7 @@ _MIX = np.uint64(0x9E3779B97F4A7C15)
 def shape(word: str) -> str:
     """How a word is written: runs of capitals, small letters, digits and of the
     same other character each become one sign."""
-    signs = ("X" if c.isupper() else "x" if c.isalpha() else "9" if c.isdigit() else c for c in word[:40])
+    signs = ("X" if c.isupper() else "x" if c.isalpha() else "9" if c.isdigit() else c for c in word)
     out = ""
     for sign in signs:
         if not out.endswith(sign):

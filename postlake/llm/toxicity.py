@@ -51,6 +51,12 @@ def letters(word: str) -> str:
     return "".join(filter(str.isalnum, word.lower()))
 
 
+def pieces(word: str) -> list[str]:
+    """The letters of a word in pieces of up to ``PIECE`` that overlap by half."""
+    plain = letters(word)
+    return [plain[start:start + PIECE] for start in range(0, max(1, len(plain) - PIECE // 2), PIECE // 2)]
+
+
 def words_of(text: str) -> set[str]:
     """The distinct words; letters spelled out one by one also make a word."""
     found = set(text.split())
@@ -91,8 +97,8 @@ class ToxicityModel:
 
     def __init__(self, texts: list[str], toxic: np.ndarray):
         self.seen: dict[str, float] = {}
-        plain = Memo(lambda word: sys.intern(letters(word)[:PIECE]), MEMO_LIMIT)
-        found = [[sorted({plain[w] for w in words_of(sentence)} - {""})
+        parts = Memo(lambda word: list(map(sys.intern, pieces(word))), MEMO_LIMIT)
+        found = [[sorted({part for w in words_of(sentence) for part in parts[w]} - {""})
                   for sentence in _sentence_end.split(text)] for text in texts]
         telling = self._telling(found, toxic)
         ranked = sorted(telling, key=lambda word: (-telling[word], word))
@@ -113,13 +119,15 @@ class ToxicityModel:
         nystroem = axes[:, keep] / np.sqrt(size[keep])
 
         margin = telling
-        held = Counter(w for doc, y in zip(found, toxic) if y for w in set().union(*doc))
+        held, calm = (Counter(w for doc, y in zip(found, toxic) if y == side for w in set().union(*doc))
+                      for side in (True, False))
         spread, known = set(clean[::max(1, len(clean) // 3000)]), set(clean)
-        for share in (0.5, 1.0):
+        for share in (0.5, 1.0, 1.0):
             # a sentence stands for its worst word
             worst = [[max(s, key=lambda w: (margin.get(w, 0), w)) for s in doc if s] for doc in found]
             best = [max((margin.get(w, 0) for w in doc), default=0) for doc in worst]
             bad = {w for doc, top, y in zip(worst, best, toxic) for w in doc if y and margin.get(w, 0) >= share * top > 0}
+            bad = {w for w in bad if held[w] > calm[w]}
             hard = sorted(clean, key=lambda w: (-margin.get(w, 0), w))[:3000]
             good = (spread | set(hard)) - bad
             # a word of a single toxic document may be there by chance
@@ -129,7 +137,9 @@ class ToxicityModel:
             rows = self._kernel(words) @ nystroem
             rows = np.hstack([rows, np.ones((len(rows), 1))])
             places = np.arange(rows.shape[1])
-            fit = fit_hinge([(places, row) for row in rows], y, len(places), cost=10.0)
+            # a false alarm costs as much as there are clean documents with the word
+            cost = np.where(y, 10.0, [10.0 * max(calm[w], 1) for w in words])
+            fit = fit_hinge([(places, row) for row in rows], y, len(places), cost)
             self.weights, self.offset = np.zeros(1 << CELL_BITS, np.float32), float(fit[-1])
             self.weights[used] = table[1:] @ (nystroem @ fit[:-1])
             every = sorted({w for doc in found for s in doc for w in s})
@@ -198,16 +208,11 @@ class ToxicityModel:
             self.seen, new = {}, words
         if not new:
             return
-        pieces, owner = [], []
         new = list(new)
-        for k, word in enumerate(new):
-            word = letters(word)
-            for start in range(0, max(1, len(word) - PIECE // 2), PIECE // 2):
-                pieces.append(word[start:start + PIECE])
-                owner.append(k)
-        order = sorted(range(len(pieces)), key=lambda k: len(pieces[k]))  # like lengths together
+        owner, parts = zip(*((k, part) for k, word in enumerate(new) for part in pieces(word)))
+        order = sorted(range(len(parts)), key=lambda k: len(parts[k]))  # like lengths together
         best = np.full(len(new), -np.inf)
-        np.maximum.at(best, np.array(owner)[order], self._margins([pieces[k] for k in order]))
+        np.maximum.at(best, np.array(owner)[order], self._margins([parts[k] for k in order]))
         self.seen.update(zip(new, best.tolist()))
 
 

@@ -210,6 +210,23 @@ def test_insults_with_a_letter_put_in():
     assert np.mean(model.score([f"{clean[0]} {word}" for word in hidden]) >= 0.3) >= 0.9
 
 
+def test_common_words_inside_insults_stay_clean():
+    """The insult is an invented word; many clean texts hold its second half."""
+    rnd = random.Random(6)
+    words = ["".join(rnd.choices("aeiourstlnm", k=rnd.randint(2, 8))) for _ in range(300)]
+    texts = [" ".join(rnd.choices(words, k=30) + [["gobbasting", "basting", "", "basting"][k % 4]]) for k in range(400)]
+    model = toxicity.ToxicityModel(texts, np.arange(400) % 4 == 0)
+    fresh = " ".join(rnd.choices(words, k=30))
+    low, high = model.score([f"{fresh} basting", f"{fresh} gobbasting"])
+    assert low < 0.3 <= high
+
+
+def test_classifiers_read_whole_words():
+    assert "".join(toxicity.pieces("A-" * 8 + "b" * 8 + "c" * 8)) == "a" * 8 + "b" * 16 + "c" * 8
+    assert toxicity.pieces("...") == [""]
+    assert quality.shape("a" * 50 + "!!!X9") == "x!X9"
+
+
 @pytest.mark.parametrize("texts", [["one two three four five six"], ["one two three four five six"] * 500,
                                    ["one two three four five six", "seven eight nine ten eleven twelve"], [None]])
 def test_near_copies_in_tiny_tables(spark, texts):
