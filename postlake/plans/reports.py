@@ -240,6 +240,16 @@ def weekly_engagement(spark: SparkSession, root: str) -> DataFrame:
     return series.weekly_engagement(_posts(spark, root))
 
 
+def engagement_gained(spark: SparkSession, root: str) -> DataFrame:
+    """Engagement that each run day added per topic, known posts counting only by their change."""
+    return series.engagement_gained(_posts(spark, root))
+
+
+def reach_by_range(spark: SparkSession, root: str) -> DataFrame:
+    """Exact distinct authors of every date range a reader can pick, per topic and overall."""
+    return series.reach_by_range(_posts(spark, root))
+
+
 def posts_with_author(spark: SparkSession, root: str) -> DataFrame:
     """Every post with its author's name and handle as known on its run day."""
     return profiles.posts_with_author(_posts(spark, root), read_table(spark, root, "post_users"))
