@@ -53,8 +53,10 @@ class Windows:
 
     def anchor_places(self) -> np.ndarray:
         """The anchors, one for each place that is the anchor of some window."""
+        if not self.inside.any():  # fewer words than a window
+            return self.runs[:0]
         least = np.pad(np.where(self.inside, self.least, np.uint64(0)), self.span - 1)
-        return self.runs[slide(np.maximum, least, self.span) == self.runs] if len(self.runs) else self.runs
+        return self.runs[slide(np.maximum, least, self.span) == self.runs]
 
 
 def remove_repeats(docs: DataFrame, size: int = 20, sketch_bits: int = 28,

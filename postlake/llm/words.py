@@ -16,6 +16,7 @@ import xxhash
 from postlake.llm.memo import Memo, take_turn
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)  # odd, so multiplying loses nothing
+_STIR = np.uint64(0xD6E8FEB86659FD93)
 _HALF = np.uint64(32)
 
 hashes = Memo(xxhash.xxh64_intdigest, 300_000)
@@ -48,7 +49,11 @@ def word_blocks(batches: Iterable[pa.RecordBatch], limit: int, lower: bool = Fal
 
 
 def run_hashes(words: np.ndarray, n: int) -> np.ndarray:
-    """The hash of each run of ``n`` consecutive words, by the place where it starts."""
+    """The hash of each run of ``n`` consecutive words, by the place where it starts.
+
+    The sum of both halves is mixed again: plain sums of sums would be equal for
+    runs whose words stand in another order.
+    """
     if n == 1:
         return words
     half = n // 2
@@ -56,7 +61,11 @@ def run_hashes(words: np.ndarray, n: int) -> np.ndarray:
     right = left if n % 2 == 0 else run_hashes(words, n - half)
     count = max(0, len(words) - n + 1)
     mixed = left[:count] * _MIX
-    return (mixed ^ (mixed >> _HALF)) + right[half:half + count]
+    mixed ^= mixed >> _HALF
+    mixed += right[half:half + count]
+    mixed *= _STIR
+    mixed ^= mixed >> _HALF
+    return mixed
 
 
 def slide(choose: Callable, values: np.ndarray, n: int) -> np.ndarray:

@@ -61,6 +61,28 @@ def test_repeated_passages(docs, empty):
     assert repeated_passages.remove_repeats(empty, sketch_bits=20).count() == 0
 
 
+def test_passages_in_another_word_order_stay(spark):
+    texts = []
+    for place in range(19):
+        words = [f"w{place}-{k}" for k in range(20)]
+        swapped = words[:place] + [words[place + 1], words[place]] + words[place + 2:]
+        texts += [" ".join(words), " ".join(swapped)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.n_removed for r in repeated_passages.remove_repeats(docs, sketch_bits=16).collect()} == {0}
+
+
+@pytest.mark.parametrize("n_words", [9, 10, 19])
+def test_passages_of_a_table_shorter_than_a_window(spark, n_words):
+    docs = spark.createDataFrame([(1, "a " * n_words)], "doc_id long, text string")
+    assert [r.n_removed for r in repeated_passages.remove_repeats(docs, sketch_bits=16).collect()] == [0]
+
+
+def test_word_order_tells_shingles_apart(spark):
+    texts = ["one two three", "two one three", "a b c d e", "a b d c e"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: r.component_id for r in near_copies.near_copy_groups(docs, 85).collect()} == {k: k for k in range(4)}
+
+
 def test_near_copies(docs, empty):
     sets = {}
     for row in docs.collect():
