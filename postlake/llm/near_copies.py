@@ -62,7 +62,8 @@ def near_copy_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
 
     Documents with equal sets are joined first and go on as one, so a passage of
     a million exact copies costs one set. Each table's bucket is read in order,
-    never gathered. Crowds are dealt out in pairs of blocks, each of which gives
+    never gathered. Joins by document are merged, not broadcast: their tables grow
+    with the corpus, and a broadcast one lies whole in the driver's memory. Crowds are dealt out in pairs of blocks, each of which gives
     at most one link a set; the time for a crowd grows with the square of its sets.
     """
     docs = docs.select("doc_id", "text").where("doc_id IS NOT NULL")
@@ -72,14 +73,14 @@ def near_copy_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
     # a tenth of the tables finds most crowds, whose pairs the others then needn't list
     alone = sets.withColumn("crowd", F.col("doc_id"))
     crowds = _crowds(_checkpoint(_meetings(alone, percent, tables="i = j").where("crowded")))
-    met = _checkpoint(_meetings(sets.join(crowds, "doc_id", "left").withColumn(
+    met = _checkpoint(_meetings(sets.join(crowds.hint("merge"), "doc_id", "left").withColumn(
         "crowd", F.coalesce("crowd", "doc_id")), percent))
     crowds = _crowds(met.where("crowded").select("src", "dst").union(crowds.select("crowd", "doc_id")))
     likely = _checkpoint(_likely(met.where("NOT crowded").select("src", "dst"), sets, percent))
     links = _checkpoint(_confirmed(likely, docs, percent).union(_within(crowds, sets, docs, percent)))
     linked = links.select(F.col("src").alias("node")).union(links.select("dst")).distinct()
     groups = connected_components(links, linked).withColumnRenamed("node", "doc_id")
-    group_of_set = sets.select("digest", "doc_id").join(groups, "doc_id", "left").select(
+    group_of_set = sets.select("digest", "doc_id").join(groups.hint("merge"), "doc_id", "left").select(
         "digest", F.coalesce("component", "doc_id").alias("component_id"))
     return signed.select("doc_id", "n_shingles", "digest").join(group_of_set, "digest", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
@@ -173,7 +174,7 @@ def _crowds(links: DataFrame) -> DataFrame:
 def _within(crowds: DataFrame, sets: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     """Links that join all sets of a crowd that are similar enough, directly or
     through others. Each two blocks of a crowd meet in one task."""
-    members = _checkpoint(crowds.join(sets.select("doc_id", "n_shingles"), "doc_id"))
+    members = _checkpoint(crowds.hint("merge").join(sets.select("doc_id", "n_shingles"), "doc_id"))
     blocks = members.groupBy("crowd").agg(F.ceil(F.greatest(
         F.sqrt(F.count("*") / 64), F.count("*") / BLOCK_SETS, F.sum("n_shingles") / BLOCK_SHINGLES)).alias("blocks"))
     places = (members.join(blocks, "crowd")
@@ -239,7 +240,8 @@ def _likely(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     share = percent / 100
     least = SKETCH_VALUES * (share - 4.5 * (share * (1 - share) / SKETCH_VALUES) ** 0.5)
     sketches = sets.select("doc_id", "sketch")
-    both = (pairs.join(sketches.toDF("src", "a"), "src").join(sketches.toDF("dst", "b"), "dst"))
+    both = (pairs.join(sketches.toDF("src", "a").hint("merge"), "src")
+            .join(sketches.toDF("dst", "b").hint("merge"), "dst"))
 
     def agree(batches):
         for batch in batches:
@@ -267,7 +269,8 @@ def _texts(ids: DataFrame, docs: DataFrame) -> DataFrame:
 def _confirmed(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     """Pairs whose full shingle sets are similar enough."""
     texts = _texts(pairs.select("src").union(pairs.select("dst")), docs)
-    both = (pairs.join(texts.toDF("src", "a"), "src").join(texts.toDF("dst", "b"), "dst"))
+    both = (pairs.join(texts.toDF("src", "a").hint("merge"), "src")
+            .join(texts.toDF("dst", "b").hint("merge"), "dst"))
 
     def compare(batches):
         sets = Memo(lambda text: shingle_set(word_hashes([text.lower().split()])), 50, longest=None)
