@@ -3,12 +3,14 @@
 import datetime as dt
 import itertools
 from collections import defaultdict
+from pathlib import Path
 
 import regex
 from pyspark.sql import functions as F
 
 from postlake.operators import models as M
 from postlake.operators import near_duplicates as N
+from postlake.session import shared_dir
 from postlake.sources.tables import read_table
 from tests.helpers import data_dir
 
@@ -59,6 +61,20 @@ def test_near_copies_brute_force(spark, tables):
                 assert max(len(sh[t] & sh[u]) / len(sh[t] | sh[u]) for u in ts if u != t) >= 0.3
 
 
+def test_near_copies_store_texts_once(spark):
+    """Shingles of long texts are several times as large as the texts; they aren't kept on disk."""
+    shared_dir(spark)
+    folder = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+    stored = lambda: sum(f.stat().st_size for f in folder.rglob("*") if f.is_file())
+    texts = [" ".join(f"word{(i * 7919 + k * k) % 10007}" for k in range(400)) for i in range(200)]
+    posts = spark.createDataFrame([(f"{i}-{copy}", text + copy) for i, text in enumerate(texts) for copy in ("", " again")],
+                                  "id string, text string")
+    before = stored()
+    groups = {r.id: r.group_id for r in N.near_duplicate_groups(posts).collect()}
+    assert all(groups[f"{i}-"] == groups[f"{i}- again"] for i in range(200))
+    assert stored() - before < 2 * 2 * sum(map(len, texts))
+
+
 def test_forecast_recovers_trend_and_weekday(spark):
     start = dt.date(2025, 3, 3)
     bump = {0: 5, 1: -2, 2: 0, 3: 1, 4: -4, 5: 3, 6: -3}
