@@ -20,6 +20,8 @@ from postlake.functions.text import words
 
 #: Folders that the words are spread over.
 BUCKETS = 64
+#: Words, or matches of searches, that one task sorts at most, roughly.
+PER_TASK = 1_000_000
 #: Weight of repeated words, and of a document's length, in a score.
 REPEATS, LENGTH = 1.2, 0.75
 
@@ -37,6 +39,10 @@ def _bucket(word: str) -> Column:
     return F.pmod(F.xxhash64(word), F.lit(BUCKETS)).cast("int")
 
 
+def _tasks(rows: int) -> int:
+    return 1 + rows // PER_TASK
+
+
 def read_index(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.schema(TABLES[table]).parquet(f"{folder}/{table}")
 
@@ -57,7 +63,8 @@ def build_index(posts: DataFrame, folder: str) -> None:
         f"{folder}/corpus")
     held = documents.select("doc", "length", F.explode("words").alias("word")).withColumn("bucket", _bucket("word"))
     # the range keeps a word of very many documents out of a single task
-    (held.repartitionByRange("bucket", "word", "doc").groupBy("bucket", "word", "doc", "length")
+    n_words = read_index(spark, folder, "corpus").first().length or 0
+    (held.repartitionByRange(_tasks(n_words), "bucket", "word", "doc").groupBy("bucket", "word", "doc", "length")
      .agg(F.count("*").alias("times")).sortWithinPartitions("bucket", "word", "doc")
      .write.mode("overwrite").partitionBy("bucket").parquet(f"{folder}/postings"))
     (read_index(spark, folder, "postings").groupBy("bucket", "word").agg(F.count("*").alias("n_docs"))
@@ -71,9 +78,13 @@ def search_index(spark: SparkSession, folder: str, searches: DataFrame, top: int
     word of the query. Each such word scores the more, the rarer it is, the more
     often it occurs in the document and the shorter the document is (BM25); scores
     have nine decimals. Ties go to the smaller id, then text. Returns ``query_id,
-    rank, id, text, score``; a search without matches gives no row.
+    rank, id, text, score``; a search without matches gives no row. Searches for the
+    same words are answered once, for the one of them with the least id.
     """
-    asked = searches.select("query_id", F.explode(F.array_distinct(words("query"))).alias("word")).withColumn(
+    same_words = Window.partitionBy("words")
+    askers = searches.select("query_id", F.array_sort(F.array_distinct(words("query"))).alias("words")).withColumn(
+        "asker", F.min("query_id").over(same_words))
+    asked = askers.where("query_id = asker").select("asker", F.explode("words").alias("word")).distinct().withColumn(
         "bucket", _bucket("word"))
     buckets = [row.bucket for row in asked.select("bucket").distinct().collect()]  # at most BUCKETS numbers
     table = lambda name: read_index(spark, folder, name)
@@ -83,15 +94,17 @@ def search_index(spark: SparkSession, folder: str, searches: DataFrame, top: int
     n, length = table("corpus").first()
     known = table("words").where(F.col("bucket").isin(buckets))
     rarity = F.log(1 + (n - F.col("n_docs") + 0.5) / (F.col("n_docs") + 0.5))
-    asked = asked.join(known, ["bucket", "word"]).select("query_id", "bucket", "word", rarity.alias("rarity"))
+    asked = asked.join(known, ["bucket", "word"]).select("asker", "bucket", "word", "n_docs", rarity.alias("rarity"))
+    matches = asked.agg(F.sum("n_docs")).first()[0] or 0
     long = 1 - LENGTH + LENGTH * F.col("length") / (length / n)
     score = F.col("rarity") * F.col("times") * (REPEATS + 1) / (F.col("times") + REPEATS * long)
-    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "doc")
+    best = Window.partitionBy("asker").orderBy(F.desc("score"), "doc")
     found = (table("postings").where(F.col("bucket").isin(buckets)).join(asked, ["bucket", "word"])
-             .groupBy("query_id", "doc").agg(F.round(F.sum(score), 9).alias("score"))
+             .select("asker", "doc", score.alias("score")).repartition(_tasks(matches), "doc")
+             .groupBy("asker", "doc").agg(F.round(F.sum("score"), 9).alias("score"))
              .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top))
-    return found.join(table("documents").select("doc", "id", "text"), "doc").select(
-        "query_id", "rank", "id", "text", "score")
+    return (found.join(table("documents").select("doc", "id", "text"), "doc")
+            .join(askers.select("query_id", "asker").distinct(), "asker").select("query_id", "rank", "id", "text", "score"))
 
 
 # ---------------------------------------------------------------------------

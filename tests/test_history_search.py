@@ -2,6 +2,7 @@
 
 import math
 
+from postlake.operators import history_search as HS
 from postlake.operators.history_search import build_index, search_index
 
 
@@ -35,3 +36,19 @@ def test_a_search_reads_only_the_folders_of_its_words(spark, tmp_path):
 def test_an_index_of_nothing(spark, tmp_path):
     build_index(spark.createDataFrame([], "id string, text string"), f"{tmp_path}/i")
     assert _search(spark, f"{tmp_path}/i", "data").count() == 0
+
+
+def test_tasks_grow_with_the_words(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(HS, "PER_TASK", 100)
+    parts = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "1")
+    try:
+        posts = spark.createDataFrame([(str(i), f"data word{i} more of it") for i in range(200)], "id string, text string")
+        HS.build_index(posts, str(tmp_path))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", parts)
+    tasks = {f.name.split("-")[1] for f in tmp_path.glob("postings/*/part-*")}
+    assert len(tasks) > 5
+    searches = spark.createDataFrame([(2, "word7 data"), (1, "Data WORD7"), (3, "nothing")], "query_id long, query string")
+    found = HS.search_index(spark, str(tmp_path), searches, top=2).collect()
+    assert {(r.query_id, r.rank, r.id) for r in found} == {(q, k, i) for q in (1, 2) for k, i in ((1, "7"), (2, "0"))}
