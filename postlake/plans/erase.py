@@ -12,6 +12,7 @@ that none of them outlives its job.
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,6 +24,8 @@ from postlake.session import fresh_dir
 from postlake.sources.lake import KEYS, Lake
 from postlake.sources.tables import read_table
 
+#: Lines that are held as Python strings at a time.
+LINES = 100
 #: The busy author of the given tables.
 ACCOUNT = "1377492051836620801"
 
@@ -55,21 +58,24 @@ def erase_from_page(body: str, accounts: set[str]) -> tuple[str | None, int]:
     return (json.dumps(page, ensure_ascii=False) if removed else body), removed
 
 
-def _edited(lines: DataFrame, accounts: list[str]) -> DataFrame:
-    """Lines with ``body`` edited, null if the whole line goes, and the number ``removed``."""
-    ids = set(accounts)
-
-    def edit(batches):
-        for batch in batches:
-            bodies, removed = zip(*(erase_from_page(body, ids) for body in batch.column("body").to_pylist())) if batch else ((), ())
+def edit_batches(batches: Iterator[pa.RecordBatch], accounts: set[str]) -> Iterator[pa.RecordBatch]:
+    """Batches of lines with ``body`` edited and the number ``removed``, a few lines at a time."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, LINES):
+            part = batch.slice(start, LINES)
+            bodies, removed = zip(*(erase_from_page(body.as_py(), accounts) for body in part.column("body")))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("topic"), batch.column("extract_data"), batch.column("place"), pa.array(bodies, pa.string()),
+                [part.column("topic"), part.column("extract_data"), part.column("place"), pa.array(bodies, pa.string()),
                  pa.array(removed, pa.int64())], ["topic", "extract_data", "place", "body", "removed"])
 
+
+def _edited(lines: DataFrame, accounts: list[str]) -> DataFrame:
+    """Lines with ``body`` edited, null if the whole line goes, and the number ``removed``."""
+    ids = set(accounts)
     # the place keeps the lines of a folder in order
     return lines.withColumn("place", F.monotonically_increasing_id()).select(
         "topic", "extract_data", "place", "body").mapInArrow(
-        edit, "topic string, extract_data string, place long, body string, removed long")
+        lambda batches: edit_batches(batches, ids), "topic string, extract_data string, place long, body string, removed long")
 
 
 def erase_accounts(lake: Lake, accounts: list[str]) -> DataFrame:

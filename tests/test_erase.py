@@ -3,6 +3,7 @@
 import json
 import os
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -58,3 +59,14 @@ def test_pages_made_up_for_the_test(body, want):
     kept, removed = erase.erase_from_page(body, {"7"})
     assert removed == want[1]
     assert (json.loads(kept) if isinstance(want[0], dict) else kept) == want[0]
+
+
+def test_lines_are_edited_a_few_at_a_time():
+    n = 1000  # made-up pages of two accounts
+    bodies = [json.dumps({"data": [{"id": str(i), "author_id": a} for a in ("1234", "5678")]}) for i in range(n)]
+    batch = pa.RecordBatch.from_pydict({"topic": ["t"] * n, "extract_data": ["d"] * n, "place": list(range(n)), "body": bodies})
+    edited = list(erase.edit_batches(iter([batch]), {"1234"}))
+    assert max(part.num_rows for part in edited) <= 100
+    rows = [row for part in edited for row in part.to_pylist()]
+    assert [row["place"] for row in rows] == list(range(n))
+    assert all(row["removed"] == 1 and "1234" not in row["body"] and "5678" in row["body"] for row in rows)
