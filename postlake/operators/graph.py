@@ -91,7 +91,10 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
     iteration needs no global sum per round, so each round reads the previous
     vector once (one join and one aggregation) and rounds chain without
     actions; every ``check_every`` rounds the vector is checkpointed and the
-    relative change tested. Returns ``(node, rank, out_weight, in_weight)``.
+    relative change tested. Nodes are numbered first, so that rounds shuffle
+    numbers instead of names, and a round's sums already lie where the next one
+    joins them. Nodes without out-links pass nothing on and get their value from
+    the last vector. Returns ``(node, rank, out_weight, in_weight)``.
     """
     edges = _checkpoint(edges.groupBy("src", "dst").agg(F.sum("weight").alias("weight")))
     out_w = edges.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("out_weight"))
@@ -99,25 +102,31 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
     nodes = _checkpoint(
         edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node")))
         .distinct().join(out_w, "node", "left").join(in_w, "node", "left")
-        .fillna(0, ["out_weight", "in_weight"]))
-    share = _checkpoint(edges.join(out_w.withColumnRenamed("node", "src"), "src")
-                        .select("src", "dst", (F.col("weight") / F.col("out_weight")).alias("p")))
-    y = nodes.select("node", F.lit(1.0).alias("y"))
+        .fillna(0, ["out_weight", "in_weight"]).withColumn("number", F.monotonically_increasing_id()))
+    share = _checkpoint(edges.join(nodes.select(F.col("node").alias("src"), F.col("number").alias("from"), "out_weight"), "src")
+                        .join(nodes.select(F.col("node").alias("dst"), F.col("number").alias("to"),
+                                           (F.col("out_weight") > 0).alias("onward")), "dst")
+                        .select("from", "to", "onward", (F.col("weight") / F.col("out_weight")).alias("p")))
+
+    def pass_on(links: DataFrame, y: DataFrame) -> DataFrame:
+        # nodes that nobody links to stay at 1, so the vector can leave them out
+        return (links.join(y.withColumnRenamed("number", "from"), "from", "left")
+                .groupBy(F.col("to").alias("number"))
+                .agg((F.lit(1.0) + F.lit(damping) * F.sum(F.coalesce("y", F.lit(1.0)) * F.col("p"))).alias("y")))
+
+    y = nodes.select("number", F.lit(1.0).alias("y"))
     while True:
         prev = y
         for _ in range(check_every):
-            flow = (share.join(y.withColumnRenamed("node", "src"), "src")
-                    .groupBy(F.col("dst").alias("node"))
-                    .agg(F.sum(F.col("y") * F.col("p")).alias("c")))
-            y = (nodes.select("node").join(flow, "node", "left")
-                 .select("node", (F.lit(1.0) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("y")))
+            y = pass_on(share.where("onward"), y)
         y = _checkpoint(y)
-        change = (y.join(prev.withColumnRenamed("y", "y0"), "node")
+        change = (y.join(prev.withColumnRenamed("y", "y0"), "number")
                   .agg(F.max(F.abs(F.col("y") - F.col("y0")) / F.col("y"))).first()[0])
         if change is None or change < tol:
             break
-    total = y.agg(F.sum("y").alias("total"))
-    return (y.crossJoin(F.broadcast(total)).join(nodes, "node")
+    ranked = nodes.join(pass_on(share, y), "number", "left").withColumn("y", F.coalesce("y", F.lit(1.0)))
+    total = ranked.agg(F.sum("y").alias("total"))
+    return (ranked.crossJoin(F.broadcast(total))
             .select("node", (F.col("y") / F.col("total")).alias("rank"), "out_weight", "in_weight"))
 
 
